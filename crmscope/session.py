@@ -36,16 +36,20 @@ def build_session(master: str = "local[*]", app: str = "crmscope",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The shared checkpoint folder: the cluster's ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir). Raises when
-    neither is set: a job must not fall back to a machine-local folder.
+    When the session does not name one (a local run), a folder under the output root
+    is used; on a cluster the output root is shared storage as well.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        d = os.path.join(output_root(spark), "_checkpoints")
+    return d
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared checkpoint folder."""
+    d = checkpoint_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d
