@@ -254,3 +254,22 @@ FROM fact_customers""" for c, t in CUSTOMER_SCHEMA)
 
 SEGMENT_COLUMN_GROUPS_SQL = "SELECT customer_id, " + ", ".join(
     c for g in ("value", "engagement", "risk") for c in SEGMENT_GROUPS[g]) + " FROM fact_customers"
+
+
+def tidy_title_sql(expr: str) -> str:
+    """DuckDB form of the text tidying rule (trim, title case after any non-letter)."""
+    chars = f"string_split(lower(trim({expr})), '')"
+    return (f"array_to_string(list_transform({chars}, lambda ch, i: CASE WHEN i = 1 OR NOT "
+            f"regexp_matches({chars}[i - 1], '\\p{{L}}') THEN upper(ch) ELSE ch END), '')")
+
+
+CATEGORY_TEXT_CLEANING_SQL = """
+WITH long AS (
+  SELECT 'account_tier' AS column_name, account_tier AS raw_value FROM fact_customers
+  UNION ALL SELECT 'contract_type', contract_type FROM fact_customers
+  UNION ALL SELECT 'health_score', health_score FROM fact_customers
+  UNION ALL SELECT 'price_sensitivity', price_sensitivity FROM fact_customers
+  UNION ALL SELECT 'sales_channel', sales_channel FROM fact_transactions
+)
+SELECT column_name, raw_value, """ + tidy_title_sql("raw_value") + """ AS cleaned_value, count(*) AS rows
+FROM long WHERE raw_value IS NOT NULL GROUP BY column_name, raw_value"""
