@@ -10,6 +10,7 @@ training rows) apply unchanged to another (test rows, new customers).
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
@@ -160,12 +161,25 @@ class LevelIndex:
                 out.append(F.col(c))
         return df.select(*out)
 
-    def one_hot(self, df: DataFrame, drop_first: bool = True) -> DataFrame:
-        """``<col>_<level>`` 0/1 columns, the first level dropped; a null is all zeros."""
-        out = [F.col(c) for c in df.columns if c not in self.levels]
+    def dummy_names(self, drop_first: bool = True) -> dict:
+        """``(column, level) -> <col>_<level>`` names, lower-cased with non-alphanumerics
+        as ``_`` and made unique (Spark resolves column names ignoring case)."""
+        names, seen = {}, set()
         for c, lv in self.levels.items():
             for v in (lv[1:] if drop_first else lv):
-                out.append(F.when(F.col(c) == F.lit(v), 1).otherwise(0).alias(f"{c}_{v}"))
+                base = re.sub(r"[^0-9a-z]+", "_", f"{c}_{v}".lower()).strip("_")
+                name, i = base, 2
+                while name in seen:
+                    name, i = f"{base}_{i}", i + 1
+                seen.add(name)
+                names[(c, v)] = name
+        return names
+
+    def one_hot(self, df: DataFrame, drop_first: bool = True) -> DataFrame:
+        """0/1 column per level, the first level dropped; a null is all zeros."""
+        out = [F.col(c) for c in df.columns if c not in self.levels]
+        for (c, v), name in self.dummy_names(drop_first).items():
+            out.append(F.when(F.col(c) == F.lit(v), 1).otherwise(0).alias(name))
         return df.select(*out)
 
 

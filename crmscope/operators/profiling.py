@@ -182,24 +182,24 @@ def equal_width_bins(value: Column, lo: Column, hi: Column, bins: int) -> Column
 def histogram(values: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of a column: one row per bin, empty bins included.
 
-    Two passes over the values: min/max (a one-row aggregate, broadcast back) and the
-    bin counts (a partial aggregate keyed by bin). A constant column uses
-    [v - 0.5, v + 0.5].
+    Two passes over the values: min/max (one row back to the driver) and the bin
+    counts (a partial aggregate keyed by bin). A constant column uses [v - 0.5, v + 0.5].
     """
     spark = values.sparkSession
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    rng = v.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).select(
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / float(bins)
-    binned = v.crossJoin(F.broadcast(rng)).select(
-        F.least(F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)).alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(rng))
-    return (grid.join(counts, "bin", "left")
-            .select("bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-                    F.when(F.col("bin") == bins, F.col("hi"))
-                    .otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
+    mn, mx = v.agg(F.min("v"), F.max("v")).first()
+    schema = "bin int, lower double, upper double, count bigint"
+    if mn is None:
+        return spark.createDataFrame([], schema)
+    lo, hi = (mn - 0.5, mx + 0.5) if mn == mx else (mn, mx)
+    width = (hi - lo) / bins
+    b = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+    counts = v.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return (grid.join(F.broadcast(counts), "bin", "left")
+            .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
+                    F.when(F.col("bin") == bins, F.lit(hi))
+                    .otherwise(F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
             .orderBy("bin"))
 
@@ -207,29 +207,29 @@ def histogram(values: DataFrame, column: str, bins: int = 20) -> DataFrame:
 def kernel_density(values: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from min - 3h to max + 3h.
 
-    Bandwidth h = s * n^(-1/5) (s the sample standard deviation). The density at each
-    grid point is a sum over all values; values are joined to the fixed-size grid (a
-    broadcast of ``points`` rows) and the per-point sums are partial aggregates, so the
-    work is spread over the value partitions. No rows when h is 0 or n < 2.
+    Bandwidth h = s * n^(-1/5) (s the sample standard deviation). The density at a
+    grid point sums a kernel over all values: each value row generates its ``points``
+    contributions (a fixed-size ``sequence``), and the per-point sums are partial
+    aggregates, so the work spreads over the value partitions and only ``points`` rows
+    are shuffled per partition. No rows when h is 0 or n < 2.
     """
     spark = values.sparkSession
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    st = v.agg(F.count("v").alias("n"), F.stddev_samp("v").alias("s"),
-               F.min("v").alias("mn"), F.max("v").alias("mx"))
-    st = st.select("n", (F.col("s") * F.pow(F.col("n").cast("double"), -0.2)).alias("h"), "mn", "mx") \
-        .where((F.col("n") >= 2) & (F.col("h") > 0))
-    grid = (spark.range(1, points + 1).select(F.col("id").cast("int").alias("point"))
-            .crossJoin(st)
-            .select("point", "n", "h",
-                    (F.col("mn") - 3 * F.col("h") +
-                     (F.col("point") - 1) * ((F.col("mx") - F.col("mn") + 6 * F.col("h")) / (points - 1)))
-                    .alias("x")))
-    pairs = v.crossJoin(F.broadcast(grid))
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    dens = pairs.groupBy("point", "x", "n", "h").agg(
-        F.sum(F.exp(-0.5 * z * z)).alias("k"))
-    return dens.select("point", "x", (F.col("k") / (F.col("n") * F.col("h") * F.sqrt(F.lit(2 * 3.141592653589793))))
-                       .alias("density")).orderBy("point")
+    n, s, mn, mx = v.agg(F.count("v"), F.stddev_samp("v"), F.min("v"), F.max("v")).first()
+    schema = "point int, x double, density double"
+    if not n or n < 2 or not s:
+        return spark.createDataFrame([], schema)
+    h = s * n ** -0.2
+    if h <= 0:
+        return spark.createDataFrame([], schema)
+    start, step = mn - 3 * h, (mx - mn + 6 * h) / (points - 1)
+    pt = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
+    x = F.lit(start) + (F.col("point") - 1) * F.lit(step)
+    z = (x - F.col("v")) / F.lit(h)
+    dens = v.select("v", pt).groupBy("point").agg(F.sum(F.exp(-0.5 * z * z)).alias("k"))
+    norm = 1.0 / (n * h * (2 * 3.141592653589793) ** 0.5)
+    return dens.select(F.col("point").cast("int"), (F.lit(start) + (F.col("point") - 1) * F.lit(step)).alias("x"),
+                       (F.col("k") * F.lit(norm)).alias("density")).orderBy("point")
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:

@@ -8,7 +8,7 @@ table so they apply unchanged to other rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmscope.functions.columns import adoption_score, rule_churn
@@ -77,13 +77,13 @@ def adoption_level(adoption="feature_adoption_pct"):
 
 
 def engagement_features(cur: DataFrame) -> DataFrame:
-    """Engagement features from raw usage values; the table-wide max comes from a one-row
-    aggregate broadcast back to every row."""
-    mx = cur.agg(F.max("daily_active_users").alias("_max_dau"))
+    """Engagement features from raw usage values; the table-wide max is a one-row
+    aggregate whose single value becomes a literal of the projection."""
+    mx = cur.agg(F.max("daily_active_users")).first()[0]
     dau, ad = F.col("daily_active_users"), F.col("feature_adoption_pct")
-    return cur.crossJoin(F.broadcast(mx)).select(
-        "customer_id",
-        F.when(F.col("_max_dau") != 0, dau / F.col("_max_dau")).alias("activity_ratio"),
+    ratio = dau / F.lit(mx) if mx else F.lit(None).cast("double")
+    return cur.select(
+        "customer_id", ratio.alias("activity_ratio"),
         (0.6 * ad + 0.4 * dau).alias("engagement_score"),
         F.when(ad < 30, 1).when(ad >= 30, 0).cast("int").alias("low_adoption"),
         (ad * dau).alias("adoption_x_dau"), adoption_level().alias("adoption_level"))
@@ -108,12 +108,12 @@ def labelled_current(spark: SparkSession, data_dir: str, columns) -> DataFrame:
 def churn_class_balance(spark: SparkSession, data_dir: str, threshold: float = 0.4) -> DataFrame:
     lab = labelled_current(spark, data_dir, [])
     per = lab.groupBy("churn").agg(F.count(F.lit(1)).alias("customers"))
-    tot = per.agg(F.sum("customers").alias("_t"))
-    shares = per.crossJoin(F.broadcast(tot)).select(
-        F.col("churn").cast("int"), "customers", (F.col("customers") / F.col("_t")).alias("share"))
-    mn = shares.agg(F.min("share").alias("_m"))
-    return shares.crossJoin(F.broadcast(mn)).select(
-        "churn", "customers", "share", (F.col("_m") < threshold).alias("needs_rebalance"))
+    # One row per class: the totals are windows over at most a handful of rows.
+    all_ = Window.partitionBy()
+    shares = per.select(F.col("churn").cast("int"), "customers",
+                        (F.col("customers") / F.sum("customers").over(all_)).alias("share"))
+    return shares.select("churn", "customers", "share",
+                         (F.min("share").over(all_) < threshold).alias("needs_rebalance"))
 
 
 def churn_rule_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +130,15 @@ def churn_score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_pair_density_by_class(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     lab = labelled_current(spark, data_dir, ["daily_active_users", "feature_adoption_pct"]).where(
         F.col("daily_active_users").isNotNull() & F.col("feature_adoption_pct").isNotNull())
-    rng = lab.agg(F.min("daily_active_users").alias("d0"), F.max("daily_active_users").alias("d1"),
-                  F.min("feature_adoption_pct").alias("a0"), F.max("feature_adoption_pct").alias("a1"))
-    b = lab.crossJoin(F.broadcast(rng)).select(
+    d0, d1, a0, a1 = lab.agg(F.min("daily_active_users"), F.max("daily_active_users"),
+                             F.min("feature_adoption_pct"), F.max("feature_adoption_pct")).first()
+    if d0 is None:
+        return lab.select(F.col("churn").cast("int"), F.lit(1).alias("dau_bin"), F.lit(1).alias("adoption_bin"),
+                          F.lit(0).cast("bigint").alias("customers")).limit(0)
+    b = lab.select(
         F.col("churn").cast("int"),
-        equal_width_bins(F.col("daily_active_users"), F.col("d0"), F.col("d1"), bins).alias("dau_bin"),
-        equal_width_bins(F.col("feature_adoption_pct"), F.col("a0"), F.col("a1"), bins).alias("adoption_bin"))
+        equal_width_bins(F.col("daily_active_users"), F.lit(d0), F.lit(d1), bins).alias("dau_bin"),
+        equal_width_bins(F.col("feature_adoption_pct"), F.lit(a0), F.lit(a1), bins).alias("adoption_bin"))
     return b.groupBy("churn", "dau_bin", "adoption_bin").agg(F.count(F.lit(1)).alias("customers"))
 
 
