@@ -75,3 +75,11 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
 
 def output_path(spark: SparkSession, *parts: str, out_dir: str | None = None) -> str:
     return os.path.join(output_root(spark, out_dir), *parts)
+
+
+def dataset_tag(data_dir: str) -> str:
+    """Short stable name of an input folder, so stateful outputs of different inputs
+    (progress logs, merged targets) never mix."""
+    import hashlib
+    base = os.path.basename(os.path.normpath(data_dir)) or "data"
+    return f"{base}-{hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:8]}"

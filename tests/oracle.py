@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -36,9 +37,14 @@ def _norm(v):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+        return v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v
 
 
