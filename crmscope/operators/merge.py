@@ -36,7 +36,7 @@ def applied_batches(spark: SparkSession, log_path: str) -> set:
     return {r.batch_id for r in spark.read.parquet(log_path).select("batch_id").collect()}
 
 
-def record_batch(spark: SparkSession, log_path: str, batch_id: str, rows: int) -> None:
+def record_batch(spark: SparkSession, log_path: str, batch_id: str, rows: int = -1) -> None:
     spark.createDataFrame([(batch_id, rows)], "batch_id string, rows bigint") \
         .write.mode("append").parquet(log_path)
 
@@ -59,8 +59,8 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame, keys, order
         # in the checkpoint folder before overwriting them.
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
-    n = merged.count()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One task per touched partition value writes its files (few, larger files).
+    (merged.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
-    record_batch(spark, log_path, batch_id, n)
+    record_batch(spark, log_path, batch_id, -1)
     return True
