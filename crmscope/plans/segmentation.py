@@ -134,6 +134,20 @@ def cluster_calinski_harabasz(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.calinski_harabasz(stand_in_points(spark, data_dir), POINT_COORDS, "cluster")
 
 
+def dbscan_segments(spark: SparkSession, data_dir: str, eps: float = 0.5, min_points: int = 10,
+                    out_dir: str | None = None) -> DataFrame:
+    """Density clusters of the standardized points; cluster sizes (noise included) are written."""
+    from crmscope.operators.density import cluster_sizes, dbscan
+    pts = stand_in_points(spark, data_dir).select("customer_id", *POINT_COORDS)
+    labels = dbscan(pts, "customer_id", POINT_COORDS, eps, min_points)
+    path = output_path(spark, "segments", "dbscan_labels", out_dir=out_dir)
+    sinks.write_table(labels, path)
+    labels = spark.read.parquet(path)
+    sinks.write_table(cluster_sizes(labels), output_path(spark, "segments", "dbscan_sizes", out_dir=out_dir),
+                      partitions=1)
+    return labels
+
+
 def customer_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers(spark, data_dir, ["customer_id"]).where(F.col("customer_id").isNotNull()).distinct()
 
