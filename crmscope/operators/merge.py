@@ -23,7 +23,7 @@ from crmscope.operators.dedup import latest_per_key
 from crmscope.session import ensure_checkpoint_dir
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -31,7 +31,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def applied_batches(spark: SparkSession, log_path: str) -> set:
-    if not _exists(spark, log_path):
+    if not path_exists(spark, log_path):
         return set()
     return {r.batch_id for r in spark.read.parquet(log_path).select("batch_id").collect()}
 
@@ -49,7 +49,7 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame, keys, order
     if batch_id in applied_batches(spark, log_path):
         return False
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if not _exists(spark, target):
+    if not path_exists(spark, target):
         merged = latest_per_key(batch, keys, order_col)
     else:
         parts = batch.select(partition_col).distinct()

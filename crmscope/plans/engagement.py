@@ -71,7 +71,7 @@ def engagement_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
                                          "channel", "duration_sec"])
     return ev.groupBy("session_ref").agg(
         F.min("customer_id").alias("customer_id"), F.min("event_ts").alias("started_at"),
-        F.max("event_ts").alias("ended_at"), F.count_distinct("event_id").alias("events"),
+        F.max("event_ts").alias("ended_at"), F.count(F.lit(1)).alias("events"),
         F.count_distinct("user_ref").alias("users"),
         F.coalesce(F.sum("duration_sec"), F.lit(0.0)).alias("duration_sec"),
         F.array_sort(F.collect_set("channel")).alias("channels"))
@@ -88,7 +88,8 @@ def engagement_frequency_features(spark: SparkSession, data_dir: str, as_of: dat
     et = norm_key("event_type")
 
     def n_if(cond):
-        return F.count_distinct(F.when(inw & cond, F.col("event_id")))
+        # Events are unique per event_id here, so a conditional count is the distinct count.
+        return F.count_if(inw & cond)
 
     out = ev.groupBy("customer_id").agg(
         n_if(F.lit(True)).alias("events_90d"), n_if(et == "login").alias("logins_90d"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from crmscope.functions.columns import net_revenue, sum_or_zero
 from crmscope.operators.dedup import latest_per_key
-from crmscope.operators.merge import _exists
+from crmscope.operators.merge import path_exists
 from crmscope.plans import revenue as rv
 from crmscope.session import dataset_tag, ensure_checkpoint_dir, output_path
 from crmscope.sources.tables import transactions
@@ -38,7 +38,7 @@ NULL_LABEL = "\u0000null"
 
 
 def _progress(spark: SparkSession, path: str):
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None, []
     rows = spark.read.parquet(path).collect()
     done = [r for r in rows if r.state == "done"]
@@ -68,7 +68,7 @@ def _replace_quarters(spark: SparkSession, path: str, rows: DataFrame, quarters:
     """
     present = {r[0] for r in rows.select("fiscal_quarter").distinct().collect()}
     emptied = quarters - present
-    if emptied and _exists(spark, path):
+    if emptied and path_exists(spark, path):
         keep = spark.read.parquet(path).where(~_in_quarters(emptied)).checkpoint(eager=True)
         keep.write.mode("overwrite").partitionBy("fiscal_quarter").parquet(path)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -81,7 +81,7 @@ def apply_loads(spark: SparkSession, batch: DataFrame, root: str, last_day: str)
     ensure_checkpoint_dir(spark)
     new = latest_per_key(batch.select(*LINE_COLUMNS), "transaction_id", "ingested_at").checkpoint(eager=True)
     touched = {r[0] for r in new.select("fiscal_quarter").distinct().collect()}
-    stored = spark.read.parquet(lines_path).select(*LINE_COLUMNS) if _exists(spark, lines_path) else None
+    stored = spark.read.parquet(lines_path).select(*LINE_COLUMNS) if path_exists(spark, lines_path) else None
     if stored is not None:
         ids = new.select("transaction_id")
         ids = F.broadcast(ids) if new.count() <= BROADCAST_IDS else ids
@@ -116,6 +116,6 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str, days_per_mer
         run = pending[i:i + days_per_merge]
         batch = tx.where((F.col("_day") >= run[0]) & (F.col("_day") <= run[-1])).drop("_day")
         apply_loads(spark, batch, root, run[-1])
-    if not _exists(spark, f"{root}/revenue"):
+    if not path_exists(spark, f"{root}/revenue"):
         return spark.createDataFrame([], "customer_id bigint, fiscal_quarter string, revenue_usd double, lines bigint")
     return spark.read.parquet(f"{root}/revenue").select("customer_id", "fiscal_quarter", "revenue_usd", "lines")

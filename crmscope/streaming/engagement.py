@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crmscope.functions.columns import norm_key
 from crmscope.operators.dedup import latest_per_key
-from crmscope.operators.merge import _exists, merge_latest
+from crmscope.operators.merge import merge_latest, path_exists
 from crmscope.session import ensure_checkpoint_dir
 
 EVENT_COLUMNS = ["event_id", "customer_id", "user_ref", "session_ref", "event_ts", "event_type",
@@ -26,10 +26,11 @@ DAILY_COLUMNS = ["customer_id", "activity_date", "events", "active_users", "sess
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
+    """Daily figures of events stored once per event_id (so plain counts are distinct counts)."""
     return events.groupBy("customer_id", "activity_date").agg(
-        F.count_distinct("event_id").alias("events"), F.count_distinct("user_ref").alias("active_users"),
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_ref").alias("active_users"),
         F.count_distinct("session_ref").alias("sessions"),
-        F.count_distinct(F.when(norm_key("event_type") == "login", F.col("event_id"))).alias("logins"),
+        F.count_if(norm_key("event_type") == "login").alias("logins"),
         F.coalesce(F.sum("duration_sec"), F.lit(0.0)).alias("duration_sec"))
 
 
@@ -64,7 +65,7 @@ def start_daily_activity_stream(source: DataFrame, events_target: str, daily_tar
 
 
 def daily_activity_table(spark: SparkSession, daily_target: str) -> DataFrame:
-    if not _exists(spark, daily_target):
+    if not path_exists(spark, daily_target):
         return spark.createDataFrame([], "customer_id bigint, activity_date date, events bigint, "
                                          "active_users bigint, sessions bigint, logins bigint, duration_sec double")
     return spark.read.parquet(daily_target).select(*DAILY_COLUMNS)
