@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import (label_contains_any, label_quarter, label_year,
+from crmscope.functions.columns import (label_contains_any, label_quarter, label_well_formed, label_year,
                                         net_revenue, sum_or_zero)
 from crmscope.operators.dedup import current_records, latest_per_key
 from crmscope.session import output_path
@@ -166,12 +166,7 @@ def quarter_label_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = transactions(spark, data_dir, ["fiscal_quarter"])
     return (tx.groupBy("fiscal_quarter").agg(F.count(F.lit(1)).alias("rows"))
             .select("fiscal_quarter", label_year().alias("year"), label_quarter().alias("quarter"),
-                    label_well_formed_col(), "rows"))
-
-
-def label_well_formed_col():
-    from crmscope.functions.columns import label_well_formed
-    return F.coalesce(label_well_formed(), F.lit(False)).alias("well_formed")
+                    F.coalesce(label_well_formed(), F.lit(False)).alias("well_formed"), "rows"))
 
 
 def revenue_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,9 +313,18 @@ SELECT fiscal_quarter,
 FROM fact_transactions GROUP BY fiscal_quarter
 """
 
-REVENUE_BY_DIMENSION_SQL = _WITH_LINES.replace(
-    "SELECT transaction_id, customer_id,", "SELECT transaction_id, customer_id, product_id,") + """
-, cur AS (
+REVENUE_BY_DIMENSION_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) AS rn
+    FROM fact_transactions) t WHERE rn = 1
+), lines AS (
+  SELECT customer_id, product_id, fiscal_quarter,
+         transaction_amount_local * fx_rate_to_usd * (1 - discount_pct / 100) AS net_revenue_usd
+  FROM latest
+  WHERE customer_id IS NOT NULL AND fiscal_quarter IS NOT NULL
+    AND transaction_amount_local IS NOT NULL AND fx_rate_to_usd IS NOT NULL
+), cur AS (
   SELECT customer_id, max(geo_id) AS geo_id, max(industry_id) AS industry_id
   FROM (SELECT *, max(updated_at) OVER (PARTITION BY customer_id) AS mu
         FROM fact_customers WHERE customer_id IS NOT NULL) c

@@ -19,7 +19,7 @@ from crmscope.operators import clustering as cl
 from crmscope.operators import encoding as enc
 from crmscope.operators.sampling import exact_fraction, exact_n
 from crmscope.plans.customers import SEGMENT_GROUPS, SEGMENT_NULL_THRESHOLD, current, transacting_customer_ids
-from crmscope.session import output_path
+from crmscope.session import ensure_checkpoint_dir, output_path
 from crmscope.sources import sinks
 from crmscope.sources.tables import customers
 
@@ -178,6 +178,9 @@ def prepare_segment_features(spark: SparkSession, data_dir: str):
     cur = current(spark, data_dir, wanted)
     base = cur.join(transacting_customer_ids(spark, data_dir), "customer_id", "left_semi").select(
         "customer_id", *wanted)
+    # Several fitting passes read these rows: compute them once.
+    ensure_checkpoint_dir(spark)
+    base = base.checkpoint(eager=True)
     shares = base.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in wanted]).first()
     kept = [c for c in wanted if shares[c] is not None and shares[c] < SEGMENT_NULL_THRESHOLD]
     num_kept = [c for c in numeric if c in kept]
