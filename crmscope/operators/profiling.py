@@ -44,6 +44,7 @@ def _ordered(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact linearly interpolated quartiles, max per column."""
+    from crmscope.operators.ordering import exact_quantiles
     cols = list(columns or numeric_columns(df))
     long = to_long(df, cols, "double").where(F.col("value").isNotNull())
     stats = long.groupBy("column_name").agg(
@@ -51,13 +52,13 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max("value").alias("max"))
+    qs = exact_quantiles(long, "column_name", "value", (0.25, 0.5, 0.75)).drop("n")
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    out = names.join(stats, "column_name", "left").select(
+    out = names.join(stats, "column_name", "left").join(qs, "column_name", "left").select(
         "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-        F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"),
+        F.col("q0").alias("q25"), F.col("q1").alias("median"), F.col("q2").alias("q75"),
         "max")
     return _ordered(out, cols)
 
@@ -239,11 +240,11 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     are joined back to the values by group (one row per group), then one conditional
     aggregate finds whiskers and outliers.
     """
+    from crmscope.operators.ordering import exact_quantiles
     v = df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    q = v.groupBy("g").agg(F.count("v").alias("n"),
-                          F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select("g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
+    q = exact_quantiles(v, "g", "v", (0.25, 0.5, 0.75))
+    q = q.select("g", "n", F.col("q0").alias("q1"), F.col("q1").alias("median"),
+                 F.col("q2").alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     # The low whisker is the smallest value >= lo, so a value is outside the whiskers

@@ -70,3 +70,19 @@ def test_tenure_truncates_toward_zero(spark):
                                 (datetime(2024, 1, 1, 12), datetime(2024, 1, 1, 13))], "a timestamp, b timestamp")
     got = [r[0] for r in df.select(tr.tenure_months(F.col("a"), F.col("b"))).collect()]
     assert got == [-1, 1, 0]
+
+
+def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
+    import numpy as np
+    from crmscope.operators.ordering import exact_quantiles
+    rng = np.random.default_rng(5)
+    rows = [("a", 0.0)] * 300 + [("a", float(v)) for v in rng.normal(size=50)] + \
+        [("b", float(v)) for v in rng.integers(0, 5, 41)] + [("c", 7.0)] + [(None, 1.0), (None, 3.0)] + [("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75)).collect()}
+    for g in ("a", "b", "c", None):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        want = np.quantile(vals, [0.25, 0.5, 0.75])
+        assert got[g][0] == len(vals)
+        assert np.allclose(got[g][1:], want, atol=1e-12)
+    assert "d" not in got
