@@ -132,10 +132,16 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], value: str) -
                     row.cast("bigint").alias("_row"))
 
 
-def exact_quantiles(df: DataFrame, group: str | None, value: str, probs) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str | None, value: str, probs,
+                    distinct_limit: int = 1_000_000) -> DataFrame:
     """Exact linearly interpolated quantiles per group (position p * (n - 1) from 0).
 
-    The values are sorted once by (group, value) over range partitions, with a random
+    Size check first: when no group holds more than ``distinct_limit`` distinct values
+    (an approximate count), Spark's exact ``percentile`` aggregate is used; its buffer
+    holds a group's distinct values, which that check bounds. Beyond it, the values are
+    ranked instead. Both give the same result.
+
+    Ranking: the values are sorted once by (group, value) over range partitions, with a random
     tiebreak so that a value repeated across a large share of rows is still spread over
     many partitions, and numbered; each group's start comes from its count. Only the
     two values around each wanted position are then picked out, through a join with a
@@ -144,6 +150,12 @@ def exact_quantiles(df: DataFrame, group: str | None, value: str, probs) -> Data
     """
     g = F.col(group) if group else F.lit(0)
     v = df.select(g.alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    widest = v.groupBy("_g").agg(F.approx_count_distinct("_v").alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is None or widest <= distinct_limit:
+        arr = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]))
+        agg = v.groupBy("_g").agg(F.count(F.lit(1)).alias("n"), arr.alias("_q"))
+        return agg.select(F.col("_g").alias(group or "_group"), "n",
+                          *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
     seq = sequence_numbers(v.withColumn("_r", F.rand(42)),
                            [F.col("_g").asc_nulls_first(), F.col("_v"), F.col("_r")], name="_at")
     counts = v.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
