@@ -23,7 +23,7 @@ def norm(raw):
     return "customer_id" if t in ("customer id", "customer_id", "customerid") else t.replace(" ", "_")
 
 
-def reference(lines: pd.DataFrame):
+def plain_python_results(lines: pd.DataFrame):
     files = defaultdict(dict)
     for r in lines.itertuples():
         files[r.source_file][r.line_number] = r.line
@@ -73,7 +73,7 @@ def _same(a, b):
 def test_matches_plain_python(spark, request, which, tmp_path):
     d = request.getfixturevalue(which)
     lines = pd.read_parquet(os.path.join(d, "crm_export_lines.parquet"))
-    heads, bad, rows = reference(lines)
+    heads, bad, rows = plain_python_results(lines)
     got_h = sorted(tuple(r) for r in ex.export_header_normalization(spark, d).collect())
     assert got_h == sorted(heads)
     got_b = sorted(tuple(r) for r in ex.export_bad_line_quarantine(spark, d, out_dir=str(tmp_path)).collect())

@@ -24,7 +24,7 @@ def test_matches_sql(spark, request, fn, sql, which):
     assert_same(fn(spark, d), d, sql)
 
 
-def test_silhouette_exact_when_clusters_fit_reference(spark, sf01):
+def test_silhouette_exact_when_clusters_fit_sample(spark, sf01):
     got = sg.cluster_silhouette(spark, sf01).first()
     want = run_sql(sf01, sg.CLUSTER_SILHOUETTE_SQL).iloc[0]
     assert got.points == want.points and got.clusters == want.clusters
