@@ -24,7 +24,7 @@ def normalize_names(df: DataFrame, style: str = "lower") -> DataFrame:
     each underscore-separated word (``CSAT_Score`` -> ``Csat_Score``). Names that collide
     after normalization (Spark resolves names ignoring case) raise an error."""
     def fix(name: str) -> str:
-        n = re.sub(" ", "_", name.replace("﻿", "").strip())
+        n = re.sub(" ", "_", name.replace("\ufeff", "").strip())
         if style == "lower":
             return n.lower()
         if style == "title":
