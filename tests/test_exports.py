@@ -29,7 +29,7 @@ def plain_python_results(lines: pd.DataFrame):
         files[r.source_file][r.line_number] = r.line
     heads, bad, rows = [], [], []
     for f, ls in files.items():
-        h = fields(ls[1].lstrip("﻿")) if 1 in ls else None
+        h = fields(ls[1].lstrip("\ufeff")) if 1 in ls else None
         names = [norm(x) for x in h]
         for i, (raw, n) in enumerate(zip(h, names)):
             heads.append((f, i + 1, raw, n, names.count(n) > 1))
@@ -90,11 +90,11 @@ def test_read_extract_folder_round_trip(spark, tmp_path):
     # made-up extract files for the test, one with a byte-order mark and a quoted comma
     root = tmp_path / "exports"
     (root / "a").mkdir(parents=True)
-    (root / "a" / "x.csv").write_text('﻿Customer ID,Churn\n1,"Yes, really"\n2,No\n', encoding="utf-8")
+    (root / "a" / "x.csv").write_text('\ufeffCustomer ID,Churn\n1,"Yes, really"\n2,No\n', encoding="utf-8")
     (root / "b.csv").write_text("customer_id,tenure_months\n3,4\n\n5,6,7\n", encoding="utf-8")
     (root / "skip.txt").write_text("not,an,extract\n", encoding="utf-8")
     got = sorted((os.path.basename(r.source_file), r.line_number, r.line)
                  for r in xl.read_extract_lines(spark, str(root)).collect())
     assert got == [("b.csv", 1, "customer_id,tenure_months"), ("b.csv", 2, "3,4"), ("b.csv", 3, ""),
-                   ("b.csv", 4, "5,6,7"), ("x.csv", 1, "﻿Customer ID,Churn"), ("x.csv", 2, '1,"Yes, really"'),
+                   ("b.csv", 4, "5,6,7"), ("x.csv", 1, "\ufeffCustomer ID,Churn"), ("x.csv", 2, '1,"Yes, really"'),
                    ("x.csv", 3, "2,No")]
