@@ -38,6 +38,7 @@ def test_current_records_takes_largest_tied_value(spark):
     from datetime import datetime
     from crmscope.operators.dedup import current_records
     t1, t2 = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    # made-up master rows for the test
     df = spark.createDataFrame([
         (1, "a", None, t1), (1, "b", 5.0, t2), (1, None, 3.0, t2),
         (2, "x", 1.0, t1), (None, "z", 9.0, t2)], "customer_id long, name string, v double, updated_at timestamp")

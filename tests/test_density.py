@@ -45,6 +45,7 @@ def test_planted_blobs_and_noise(spark):
     far = np.array([[10, 10, 10], [-10, 8, 3], [7, -9, 1]], dtype=float)
     x = np.vstack(blobs + [far])
     ids = np.arange(100, 100 + len(x))
+    # made-up customer points for the test
     df = spark.createDataFrame(pd.DataFrame({"id": ids, "a": x[:, 0], "b": x[:, 1], "c": x[:, 2]}))
     got = sorted(tuple(r) for r in dbscan(df, "id", ["a", "b", "c"], 0.5, 10).collect())
     assert got == brute_dbscan(ids, x, 0.5, 10)

@@ -36,6 +36,7 @@ def test_totals_agree(spark, sf01):
 
 def test_latest_delivery_wins(spark):
     from datetime import datetime
+    # made-up invoice lines for the test
     rows = [
         (1, 10, "Q1-2023", 100.0, 1.0, 10.0, datetime(2023, 1, 5)),
         (1, 10, "Q1-2023", 200.0, 1.0, 0.0, datetime(2023, 2, 5)),   # re-delivery wins

@@ -54,6 +54,7 @@ def test_kmeans_recovers_planted_blobs(spark):
     rng = np.random.default_rng(0)
     centres = np.array([[0, 0], [10, 0], [0, 10], [10, 10]], dtype=float)
     pts = np.vstack([c + rng.normal(0, 0.5, (40, 2)) for c in centres])
+    # made-up customer points for the test
     df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "customer_id long, a double, b double")
     rows, models = cl.kmeans_sweep(cl.assemble(df, ["a", "b"]), coords=["a", "b"])
     best = max(rows, key=lambda r: (r[2], -r[0]))[0]
