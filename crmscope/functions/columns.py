@@ -130,3 +130,17 @@ def rule_churn(dau="daily_active_users", adoption="feature_adoption_pct",
 def adoption_score(adoption="feature_adoption_pct") -> Column:
     """Stand-in churn score: 1 - adoption / 100."""
     return F.lit(1.0) - col_(adoption) / F.lit(100.0)
+
+
+# ---------------------------------------------------------------- calendar (UTC)
+
+def utc_wall_clock(ts, spark) -> Column:
+    """The timestamp shifted so that date functions, which work in the session time zone,
+    return its UTC calendar fields (a no-op when the session time zone is UTC)."""
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    x = col_(ts)
+    return x if tz in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00") else F.to_utc_timestamp(x, tz)
+
+
+def utc_date(ts, spark) -> Column:
+    return F.to_date(utc_wall_clock(ts, spark))

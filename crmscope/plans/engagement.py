@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import norm_key
+from crmscope.functions.columns import norm_key, utc_date
 from crmscope.operators.dedup import latest_per_key
 from crmscope.session import output_path
 from crmscope.sources import sinks
@@ -96,7 +96,7 @@ def engagement_frequency_features(spark: SparkSession, data_dir: str, as_of: dat
         n_if(et == "feature_use").alias("feature_uses_90d"),
         n_if(et == "support_ticket_opened").alias("tickets_90d"),
         F.count_distinct(F.when(inw, F.col("user_ref"))).alias("users_90d"),
-        F.count_distinct(F.when(inw, F.to_date("event_ts"))).alias("active_days_90d"),
+        F.count_distinct(F.when(inw, utc_date("event_ts", spark))).alias("active_days_90d"),
         F.max("event_ts").alias("last_event_ts"))
     micros = F.unix_micros(end) - F.unix_micros(F.col("last_event_ts"))
     return out.withColumn("days_since_last", F.floor(micros / F.lit(86_400_000_000)).cast("int"))

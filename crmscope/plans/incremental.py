@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import net_revenue, sum_or_zero
+from crmscope.functions.columns import net_revenue, sum_or_zero, utc_wall_clock
 from crmscope.operators.dedup import latest_per_key
 from crmscope.operators.merge import path_exists
 from crmscope.plans import revenue as rv
@@ -108,7 +108,7 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str, days_per_mer
     """Apply every pending daily load in day order; returns the customer-quarter table."""
     root = output_path(spark, "incremental_revenue", dataset_tag(data_dir), out_dir=out_dir)
     tx = transactions(spark, data_dir, LINE_COLUMNS).withColumn(
-        "_day", F.date_format(F.col("ingested_at"), "yyyy-MM-dd"))
+        "_day", F.date_format(utc_wall_clock("ingested_at", spark), "yyyy-MM-dd"))
     days = [r[0] for r in tx.select("_day").distinct().orderBy("_day").collect()]
     last, _ = _progress(spark, f"{root}/progress")
     pending = [d for d in days if last is None or d > last]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import label_quarter, label_year
+from crmscope.functions.columns import label_quarter, label_year, utc_date
 from crmscope.operators.dedup import latest_per_key
 from crmscope.operators.ordering import ordered_scan, sequence_numbers
 from crmscope.plans import revenue as rv
@@ -50,10 +50,11 @@ def transaction_feature_frame(tx: DataFrame, cust: DataFrame) -> DataFrame:
     n3 = sum(F.when(x.isNotNull(), 1).otherwise(0) for x in last3)
     since = cust.where(F.col("customer_id").isNotNull()).groupBy("customer_id") \
         .agg(F.min("customer_since").alias("customer_since"))
+    utc_day = utc_date("transaction_date", tx.sparkSession)
     out = scan.join(since, "customer_id", "left").select(
         "transaction_id", "customer_id", "transaction_date",
-        F.year("transaction_date").alias("year"), F.quarter("transaction_date").alias("quarter"),
-        F.month("transaction_date").alias("month"), "revenue_usd",
+        F.year(utc_day).alias("year"), F.quarter(utc_day).alias("quarter"),
+        F.month(utc_day).alias("month"), "revenue_usd",
         F.col("_prev1").alias("prev_revenue_usd"),
         (F.col("revenue_usd") - F.col("_prev1")).alias("revenue_growth_usd"),
         F.when(n3 > 0, s3 / n3).alias("avg_last3_revenue_usd"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmscope.functions.columns import utc_wall_clock
 from crmscope.operators.dedup import latest_per_key
 from crmscope.operators.merge import merge_latest
 from crmscope.session import dataset_tag, output_path
@@ -28,7 +29,7 @@ def usage_snapshot_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     applied batches are logged and skipped on a rerun."""
     src = usage_monthly(spark, data_dir, USAGE_COLUMNS)
     fmt = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}[batch_unit]
-    src = src.withColumn("_batch", F.date_format("reported_at", fmt))
+    src = src.withColumn("_batch", F.date_format(utc_wall_clock("reported_at", spark), fmt))
     target = output_path(spark, "usage", dataset_tag(data_dir), "current_snapshots", out_dir=out_dir)
     for (b,) in src.select("_batch").distinct().orderBy("_batch").collect():
         batch = src.where(F.col("_batch") == b).drop("_batch")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crmscope.functions.columns import norm_key
+from crmscope.functions.columns import norm_key, utc_date, utc_wall_clock
 from crmscope.operators.dedup import latest_per_key
 from crmscope.operators.merge import merge_latest, path_exists
 from crmscope.session import ensure_checkpoint_dir
@@ -39,8 +39,8 @@ def update_batch(events_target: str, daily_target: str):
         spark = batch.sparkSession
         rows = latest_per_key(batch.select(*EVENT_COLUMNS).where(F.col("customer_id").isNotNull()),
                               "event_id", "ingested_at") \
-            .withColumn("activity_date", F.to_date("event_ts")) \
-            .withColumn("activity_month", F.date_format("event_ts", "yyyy-MM"))
+            .withColumn("activity_date", utc_date("event_ts", spark)) \
+            .withColumn("activity_month", F.date_format(utc_wall_clock("event_ts", spark), "yyyy-MM"))
         ensure_checkpoint_dir(spark)
         rows = rows.checkpoint(eager=True)
         months = [r[0] for r in rows.select("activity_month").distinct().collect()]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crmscope.functions.columns import net_revenue
+from crmscope.functions.columns import net_revenue, utc_wall_clock
 from crmscope.operators.dedup import latest_per_key
 from crmscope.operators.merge import merge_latest
 from crmscope.plans.revenue import LINE_COLUMNS, is_clean
@@ -32,15 +32,15 @@ def read_load_files(spark: SparkSession, landing: str, schema, files_per_batch:
             .option("recursiveFileLookup", "true").parquet(landing))
 
 
-def _month(ts) -> F.Column:
-    return F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit("none"))
+def _month(ts, spark) -> F.Column:
+    return F.coalesce(F.date_format(utc_wall_clock(ts, spark), "yyyy-MM"), F.lit("none"))
 
 
 def upsert_batch(target: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = latest_per_key(batch.select(*STREAM_COLUMNS), "transaction_id", "ingested_at") \
-            .withColumn("txn_month", _month(F.col("transaction_date")))
+            .withColumn("txn_month", _month(F.col("transaction_date"), spark))
         merge_latest(spark, target, rows, "transaction_id", "ingested_at", "txn_month",
                      batch_id=f"batch-{epoch_id}")
     return apply

@@ -45,3 +45,27 @@ def test_scaler_constant_column_maps_to_zero(spark):
     out = sc.apply(df).collect()
     assert [r.a for r in out] == [0.0, 0.0, None]
     assert abs(out[0].b + 1.224744871391589) < 1e-12
+
+
+def test_calendar_fields_are_utc_in_any_session_zone(spark, sf001):
+    from crmscope.plans.engagement import engagement_frequency_features
+    from crmscope.plans.transactions import transaction_feature_frame
+    from crmscope.sources.tables import customers, transactions
+
+    def run():
+        tx = transactions(spark, sf001, ["transaction_id", "customer_id", "transaction_date",
+                                         "transaction_amount_local", "fx_rate_to_usd", "discount_pct",
+                                         "ingested_at"])
+        cust = customers(spark, sf001, ["customer_id", "customer_since"])
+        a = sorted((r.transaction_id, r.year, r.quarter, r.month)
+                   for r in transaction_feature_frame(tx, cust).collect())
+        b = sorted((r.customer_id, r.active_days_90d) for r in engagement_frequency_features(spark, sf001).collect())
+        return a, b
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
