@@ -9,7 +9,8 @@ Cells have side ``eps / sqrt(d)``, so any two points of one cell are within ``ep
   straddle the radius are compared point by point;
 - clusters: core points of one cell are connected. Two cells are connected when some
   core point has the other cell's box wholly within ``eps`` and that cell holds a core
-  point, or else when a straddling pair of core points is within ``eps``. Connected
+  point, or else when a pair of core points, each straddling the radius towards the
+  other's cell, is within ``eps``. Connected
   components of the cell graph come from min-label propagation, one checkpointed join
   per round, so a cluster's id is its smallest core id;
 - border points take the smallest cluster id among core points within ``eps``; the
@@ -95,16 +96,21 @@ def dbscan(points: DataFrame, key: str, coords: Sequence[str], eps: float = 0.5,
     # ---- cell graph of core points
     core = pts.where("_core")
     cell_label = core.groupBy(*cells).agg(F.min(key).alias("_label"))
-    core_t = core.select(F.col(key).alias("_o_key"), *[F.col(f"_x{i}").alias(f"_y{i}") for i in range(d)],
-                         *[F.col(c).alias(t) for c, t in zip(cells, tcells)])
     core_cells_t = cell_label.select(*[F.col(c).alias(t) for c, t in zip(cells, tcells)])
     cand = around(core).join(core_cells_t, tcells).where(
         F.greatest(*[F.abs(F.col(c) - F.col(t)) for c, t in zip(cells, tcells)]) > 0)
     mn, mx = _box_dist(xs, tcols, side)
     cand = cand.select("*", mn.alias("_min"), mx.alias("_max")).where(F.col("_min") <= eps)
     full_edges = cand.where(F.col("_max") <= eps).select(*cells, *tcells)
-    pair_edges = cand.where(F.col("_max") > eps).select(*cells, *tcells, *xs) \
-        .join(core_t, tcells).where(_dist(xs, ys) <= eps).select(*cells, *tcells)
+    # Pair tests only between core points that straddle the radius towards each other's
+    # cell: a core point with the other cell's box wholly within eps already gave an edge.
+    straddle = cand.where(F.col("_max") > eps)
+    near_a = straddle.select(*cells, *tcells, *xs)
+    near_b = straddle.select(*[F.col(c).alias(t) for c, t in zip(cells, tcells)],
+                             *[F.col(t).alias(c) for c, t in zip(cells, tcells)],
+                             *[F.col(f"_x{i}").alias(f"_y{i}") for i in range(d)])
+    pair_edges = near_a.join(near_b, [*cells, *tcells]).where(_dist(xs, ys) <= eps) \
+        .select(*cells, *tcells).distinct()
     edges = full_edges.unionByName(pair_edges).distinct()
     src = F.concat_ws(",", *[F.col(c) for c in cells])
     dst = F.concat_ws(",", *[F.col(t) for t in tcells])
