@@ -77,9 +77,9 @@ def export_bad_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(f"{root}/quarantine")
 
 
-def assemble_churn_rows(lines: DataFrame) -> DataFrame:
+def assemble_churn_rows(lines: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """Typed churn rows from every file's kept data lines (non-empty, not too many fields)."""
-    layout = header_layout(lines)
+    layout = header_layout(lines) if layout is None else layout
     wanted = [c for c, _ in CHURN_EXTRACT_COLUMNS]
     any_wanted = F.lit(False)
     for c in wanted:
@@ -101,9 +101,10 @@ def churn_extract_assembly(spark: SparkSession, data_dir: str, out_dir: str | No
     """Stack every extract into one typed churn table; writes it and a per-file report."""
     lines = export_lines(spark, data_dir)
     root = output_path(spark, "exports", out_dir=out_dir)
-    rows = assemble_churn_rows(lines)
+    # One row per file, used by both outputs: computed once.
+    layout = header_layout(lines).cache()
+    rows = assemble_churn_rows(lines, layout)
     sinks.write_table(rows, f"{root}/churn_table")
-    layout = header_layout(lines)
     report = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines")).join(
         layout, "source_file", "left").select(
         "source_file", "lines",
@@ -111,4 +112,5 @@ def churn_extract_assembly(spark: SparkSession, data_dir: str, out_dir: str | No
         .when(F.coalesce(*[F.col(f"pos_{c}") for c, _ in CHURN_EXTRACT_COLUMNS]).isNull(), "no_churn_columns")
         .otherwise("read").alias("status"))
     sinks.write_table(report, f"{root}/file_report", partitions=1)
+    layout.unpersist()
     return spark.read.parquet(f"{root}/churn_table")
