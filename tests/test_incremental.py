@@ -13,3 +13,19 @@ def test_final_table_equals_full_recompute(spark, odd, tmp_path):
 def test_merge_size_does_not_change_result(spark, sf001, tmp_path):
     a = inc.incremental_revenue_refresh(spark, sf001, days_per_merge=90, out_dir=str(tmp_path / "a"))
     assert_same(a, sf001, rv.CUSTOMER_QUARTER_REVENUE_SQL)
+
+
+def test_resume_after_a_stop(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    from crmscope.session import dataset_tag
+    from crmscope.sources.tables import transactions
+    out = str(tmp_path)
+    root = f"{out}/incremental_revenue/{dataset_tag(sf001)}"
+    tx = transactions(spark, sf001, inc.LINE_COLUMNS).withColumn(
+        "_day", F.date_format(F.col("ingested_at"), "yyyy-MM-dd"))
+    days = sorted(r[0] for r in tx.select("_day").distinct().collect())
+    cut = days[len(days) // 2]
+    # the job stops after merging the first half of the loads
+    inc.apply_loads(spark, tx.where(F.col("_day") <= cut).drop("_day"), root, cut)
+    resumed = inc.incremental_revenue_refresh(spark, sf001, days_per_merge=200, out_dir=out)
+    assert_same(resumed, sf001, rv.CUSTOMER_QUARTER_REVENUE_SQL)
