@@ -32,3 +32,20 @@ def test_json_object_check(spark):
     df = spark.createDataFrame([('{"a":1}',), ('{"a":',), ('[1,2]',), ('"x"',), ('',), ('{}',)], "p string")
     got = [r[0] for r in df.select(en.is_json_object("p")).collect()]
     assert got == [True, False, False, False, False, True]
+
+
+def test_upsert_resumes_after_a_stop(spark, sf01, tmp_path):
+    from pyspark.sql import functions as F
+    from crmscope.operators.merge import merge_latest
+    from crmscope.session import dataset_tag
+    from crmscope.sources.tables import usage_monthly
+    out = str(tmp_path)
+    target = f"{out}/usage/{dataset_tag(sf01)}/current_snapshots"
+    src = usage_monthly(spark, sf01, us.USAGE_COLUMNS).withColumn("_y", F.date_format("reported_at", "yyyy"))
+    years = sorted(r[0] for r in src.select("_y").distinct().collect())
+    # the job stops after merging the first two yearly batches
+    for y in years[:2]:
+        merge_latest(spark, target, src.where(F.col("_y") == y).drop("_y"), us.KEYS, "reported_at",
+                     "usage_month", batch_id=y)
+    resumed = us.usage_snapshot_upsert(spark, sf01, out_dir=out)
+    assert_same(resumed, sf01, us.USAGE_SNAPSHOT_UPSERT_SQL)
