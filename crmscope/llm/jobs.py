@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmscope.llm.byte_bpe import decode_tokens, encode_texts, load_ranks
+from crmscope.llm.main_text import extract_main_text
 from crmscope.llm.near_duplicates import link_near_duplicates
+from crmscope.llm.nearest_vectors import nearest_vectors as find_nearest
 from crmscope.llm.repeated_passages import remove_repeated_passages
 from crmscope.llm.source_mixing import mix_sources
 from crmscope.llm.web_archive import read_archives, write_archives
@@ -27,12 +32,39 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", "kept")
 
 
+def rank_file(folder: str | None = None) -> str:
+    """The rank file in the folder of public tokenizers, by default ``$TOKENIZER_DIR``."""
+    return "file://" + os.path.abspath(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and the bytes they decode to, both as digests."""
+    ranks = load_ranks(spark, rank_file())
+    encoded = encode_texts(read_table(spark, data_dir, "documents", ["doc_id", "text"]), ranks)
+    return decode_tokens(encoded, ranks).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all vectors for every fiftieth id."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return find_nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(spark, data_dir, "pages", ["page_id", "url", "html"])
+    return extract_main_text(pages).select("page.page_id", "page.url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC files and report each record as read back."""
     path = scratch_path(spark, "warc")
