@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmscope.llm.byte_bpe import decode_tokens, encode_texts, load_ranks
+from crmscope.llm.language_model import score_texts
 from crmscope.llm.main_text import extract_main_text
 from crmscope.llm.near_duplicates import link_near_duplicates
 from crmscope.llm.nearest_vectors import nearest_vectors as find_nearest
 from crmscope.llm.repeated_passages import remove_repeated_passages
 from crmscope.llm.source_mixing import mix_sources
+from crmscope.llm.text_language import identify_languages
+from crmscope.llm.text_quality import rate_texts
 from crmscope.llm.web_archive import read_archives, write_archives
 from crmscope.session import scratch_path
 from crmscope.sources.tables import read_table
@@ -53,6 +56,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base counts of each document, its distance from its language and whether it is kept."""
+    return rate_texts(read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"]))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document from its text, its declared language and its source."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang", "source"])
+    return identify_languages(docs, host=F.col("source")).drop("key")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a model learnt from six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches among all vectors for every fiftieth id."""
     vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
