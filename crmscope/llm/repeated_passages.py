@@ -30,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crmscope.llm.storage import stored
 from crmscope.llm.words import (Texts, Words, find_words, join_words, signed, span_hashes, text_slices,
                                 word_hashes)
-from crmscope.session import ensure_checkpoint_dir
 
 ANCHOR_WORDS = 12
 
@@ -116,22 +116,23 @@ def _branching_edges(length: int):
     return run
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``key``, ``spans`` (start and number of repeated windows) for (``key``, ``text``) rows."""
-    ensure_checkpoint_dir(texts.sparkSession)
+def repeated_spans(rows: DataFrame, text_col: str, length: int) -> DataFrame:
+    """``key``, ``spans`` (start and number of repeated windows) for rows of ``key``, ``doc``."""
+    texts = rows.select("key", F.col("doc")[text_col].alias("text"))
     anchors = (texts.mapInArrow(_anchors(length), "anchor long").groupBy("anchor").count()
                .where("count > 1").select("anchor"))
-    shared = texts.mapInArrow(_paths(length), "anchor long, path long, key long, start int, edges int") \
-        .join(anchors, "anchor", "left_semi").checkpoint()
-    paths = shared.groupBy("anchor", "path").agg(
-        F.count("*").alias("copies"), F.min(F.struct("key", "start", "edges")).alias("at")).checkpoint()
+    shared = stored(texts.mapInArrow(_paths(length), "anchor long, path long, key long, start int, edges int")
+                    .join(anchors, "anchor", "left_semi"), "shared-paths")
+    paths = stored(shared.groupBy("anchor", "path").agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "start", "edges")).alias("at")), "distinct-paths")
     whole = shared.join(paths.where("copies > 1").select("anchor", "path"), ["anchor", "path"], "left_semi")
 
     branching = paths.join(paths.where("copies = 1").select("anchor").distinct(), "anchor", "left_semi")
     listed = branching.groupBy(F.col("at.key").alias("key")).agg(F.collect_list(F.struct(
         "anchor", "at.start", "at.edges", F.least("copies", F.lit(2)).alias("copies"))).alias("paths"))
-    edges = texts.join(listed, "key").select("key", "text", "paths").mapInArrow(
-        _branching_edges(length), "anchor long, edge long, copies long, key long, start int").checkpoint()
+    # The edges are not stored, so that this join and the last one can use one shuffle of the texts.
+    edges = rows.join(listed, "key").select("key", F.col("doc")[text_col].alias("text"), "paths").mapInArrow(
+        _branching_edges(length), "anchor long, edge long, copies long, key long, start int")
     repeated = edges.groupBy("anchor", "edge").agg(F.sum("copies").alias("copies")).where("copies > 1")
     single = edges.where("copies = 1").join(repeated.select("anchor", "edge"), ["anchor", "edge"], "left_semi")
 
@@ -182,9 +183,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     if length < 2:
         raise ValueError("length must be 2 or more words")
-    key = F.xxhash64(F.col(id_col), F.col(text_col)).alias("key")
-    spans = repeated_spans(docs.select(key, F.col(text_col).alias("text")), length)
-    rows = docs.select(key, F.struct("*").alias("doc"))
+    rows = docs.select(F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"), F.struct("*").alias("doc"))
+    spans = repeated_spans(rows, text_col, length)
     schema = T.StructType([T.StructField("doc", docs.schema), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())])
     return rows.join(spans, "key", "left").select("doc", "spans").mapInArrow(_remove(text_col, length), schema)
