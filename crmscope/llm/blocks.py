@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from crmscope.llm.words import text_slices
 
 BLOCK_BYTES = 8 << 20
-PACKED = pa.ipc.IpcWriteOptions(compression="zstd")
+PACKED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
 
 
 def pack(columns: dict) -> bytes:

@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from crmscope.llm.blocks import bucket_count, pack, packed_blocks, questions, unpack
 from crmscope.llm.words import signed, span_hashes, text_slices
@@ -60,56 +61,61 @@ def _encode_word(encoder: tiktoken.Encoding, word: str) -> list[int]:
     return encoder.encode_ordinary(word[1:] if word[:1] == "\t" else word if word[:1] == "\n" else " " + word)
 
 
+def _distinct_words(rows: pa.RecordBatch, buckets: int) -> tuple[pa.Array, np.ndarray]:
+    """A block's distinct words, sorted by bucket and name, and where each bucket starts."""
+    words = set()
+    for text in rows.column(rows.num_columns - 1):
+        words.update(split_words(text.as_py() or ""))
+    column = pa.array(sorted(words), pa.large_string())
+    bucket = np.concatenate([signed(span_hashes(part.data.astype(np.uint64) + np.uint64(1), part.offsets[:-1], part.offsets[1:]))
+                             for part in text_slices(column)]) % buckets
+    order = np.argsort(bucket, kind="stable")
+    return column.take(pa.array(order)), np.searchsorted(bucket[order], np.arange(buckets + 1))
+
+
 def _ask(buckets: int):
     def run(rows: pa.RecordBatch) -> Iterator[tuple[int, dict]]:
-        words = set()
-        for text in rows.column(rows.num_columns - 1):
-            words.update(split_words(text.as_py() or ""))
-        column = pa.array(sorted(words), pa.large_string())
-        bucket = np.concatenate([signed(span_hashes(part.data.astype(np.uint64) + np.uint64(1), part.offsets[:-1], part.offsets[1:]))
-                                 for part in text_slices(column)]) % buckets
-        order = np.argsort(bucket, kind="stable")
-        bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        words, bounds = _distinct_words(rows, buckets)
         for k in np.flatnonzero(np.diff(bounds)):
-            yield int(k), {"word": column.take(pa.array(order[bounds[k]:bounds[k + 1]]))}
+            yield int(k), {"word": words[bounds[k]:bounds[k + 1]]}
     return run
 
 
 def _encode_bucket(ranks):
+    """Each distinct word of a bucket encoded once; answers have the order of the questions."""
     def run(rows: pa.Table) -> pa.Table:
         encoder = _encoder(ranks.value)
+        small = pa.uint16() if len(ranks.value) < 1 << 16 and encoder.max_token_value < 1 << 16 else pa.int32()
         asked = [unpack(x).column(0) for x in rows["data"]]
         words = pa.chunked_array(asked).combine_chunks().dictionary_encode()
-        ids = pa.array([_encode_word(encoder, x.as_py()) for x in words.dictionary], pa.list_(pa.int32()))
+        ids = pa.array([_encode_word(encoder, x.as_py()) for x in words.dictionary], pa.list_(small))
         answers, at = [], 0
         for column in asked:
-            answers.append(pack({"word": column, "ids": ids.take(words.indices.slice(at, len(column)))}))
+            found = ids.take(words.indices.slice(at, len(column)))
+            answers.append(pack({"n": [found.value_lengths()], "ids": [found.flatten()]}))
             at += len(column)
-        return pa.table({"block": rows["block"], "data": pa.array(answers, pa.binary())})
+        return pa.table({"block": rows["block"], "bucket": rows["bucket"], "data": pa.array(answers, pa.binary())})
     return run
 
 
-def _assemble(schema: pa.Schema):
+def _assemble(schema: pa.Schema, buckets: int):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known = [unpack(x) for x in answers["data"]]
-        words = [w for part in known for w in part.column(0).to_pylist()]
-        place = dict(zip(words, range(len(words))))
-        lists = pa.concat_arrays([part.column(1) for part in known]) if known else pa.array([], pa.list_(pa.int32()))
-        sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
-        flat, starts = lists.flatten().to_numpy(), np.cumsum(sizes) - sizes
-        out = []
-        for data in texts["data"]:
-            rows = unpack(data)
-            ids = []
-            for text in rows.column(rows.num_columns - 1):
-                at = np.fromiter(map(place.__getitem__, split_words(text.as_py() or "")), np.int64)
-                n = sizes[at]
-                stops = np.cumsum(n)
-                ids.append(flat[np.repeat(starts[at] - (stops - n), n) + np.arange(stops[-1])][1:])
-            offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-            tokens = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-            out.append(pa.Table.from_arrays([rows.column(0), tokens], schema=schema))
-        return pa.concat_tables(out) if out else schema.empty_table()
+        rows = unpack(texts["data"][0])
+        words, _ = _distinct_words(rows, buckets)
+        place = dict(zip(words.to_pylist(), range(len(words))))
+        known = [unpack(answers["data"][int(k)]) for k in np.argsort(answers["bucket"].to_numpy())]
+        sizes = np.concatenate([x.column(0)[0].values.to_numpy() for x in known])
+        flat, starts = np.concatenate([x.column(1)[0].values.to_numpy() for x in known]), np.cumsum(sizes) - sizes
+        if len(sizes) != len(words):
+            raise RuntimeError("the texts changed between two reads; write them to files first")
+        ids = []
+        for text in rows.column(rows.num_columns - 1):
+            at = np.fromiter(map(place.__getitem__, split_words(text.as_py() or "")), np.int64)
+            stops = np.cumsum(sizes[at])
+            ids.append(flat[np.repeat(starts[at] - (stops - sizes[at]), sizes[at]) + np.arange(stops[-1])][1:])
+        offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
+        tokens = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
+        return pa.Table.from_arrays([rows.column(0), tokens], schema=schema)
     return run
 
 
@@ -120,15 +126,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     empty list. Repeated rows and null ids are kept as they are. ``docs`` must come from files (see
     ``blocks``).
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     table = docs.sparkSession.sparkContext.broadcast(tuple(ranks.items()))
     docs = docs.select(docs[id_col].alias(id_col), docs[text_col].alias("text_" if id_col == "text" else "text"))
     schema = T.StructType([docs.schema[0], T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
-    answers = questions(docs, _ask(bucket_count(docs))).groupBy("bucket").applyInArrow(
-        _encode_bucket(table), "block long, data binary")
+    buckets = bucket_count(docs)
+    answers = questions(docs, _ask(buckets)).groupBy("bucket").applyInArrow(
+        _encode_bucket(table), "block long, bucket int, data binary")
     return packed_blocks(docs).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _assemble(to_arrow_schema(schema)), schema)
+        _assemble(to_arrow_schema(schema), buckets), schema)
 
 
 def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
