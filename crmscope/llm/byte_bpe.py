@@ -81,6 +81,10 @@ def _ask(buckets: int):
     return run
 
 
+def _one_row(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
 def _encode_bucket(ranks):
     """Each distinct word of a bucket encoded once; answers have the order of the questions."""
     def run(rows: pa.Table) -> pa.Table:
@@ -92,7 +96,7 @@ def _encode_bucket(ranks):
         answers, at = [], 0
         for column in asked:
             found = ids.take(words.indices.slice(at, len(column)))
-            answers.append(pack({"n": [found.value_lengths()], "ids": [found.flatten()]}))
+            answers.append(pack({"n": _one_row(found.value_lengths()), "ids": _one_row(found.flatten())}))
             at += len(column)
         return pa.table({"block": rows["block"], "bucket": rows["bucket"], "data": pa.array(answers, pa.binary())})
     return run
