@@ -55,12 +55,20 @@ def label_contains_any(label, needles) -> Column:
 
 # ---------------------------------------------------------------- text
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def trimmed(c) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.btrim(col_(c), F.lit(WHITE_SPACE))
+
+
 def tidy_title(c) -> Column:
     """Trim, then title-case where any non-letter starts a new word.
 
     ' GOLD ' -> 'Gold', 'month-to-month' -> 'Month-To-Month', '2year x' -> '2Year X'.
     """
-    lowered = F.lower(F.trim(col_(c)))
+    lowered = F.lower(trimmed(c))
     pieces = F.split(lowered, r"(?<=\P{L})")
     titled = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
                                                     F.substring(p, 2, 1 << 30)))
@@ -69,7 +77,7 @@ def tidy_title(c) -> Column:
 
 def norm_key(c) -> Column:
     """Trimmed, lower-cased text used for case- and space-insensitive matching."""
-    return F.lower(F.trim(col_(c)))
+    return F.lower(trimmed(c))
 
 
 # ---------------------------------------------------------------- codes

@@ -23,6 +23,10 @@ from crmscope.operators.dedup import latest_per_key
 from crmscope.session import ensure_checkpoint_dir
 
 
+# Tasks that share the rows of one partition value when a merge writes it.
+WRITERS = 4
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -42,25 +46,33 @@ def record_batch(spark: SparkSession, log_path: str, batch_id: str, rows: int =
 
 
 def merge_latest(spark: SparkSession, target: str, batch: DataFrame, keys, order_col: str,
-                 partition_col: str, batch_id: str, log_path: str | None = None) -> bool:
-    """Merge one batch; returns False when the batch was already applied."""
+                 partition_col: str, batch_id: str | None = None, log_path: str | None = None) -> bool:
+    """Merge one batch; returns False when the batch was already applied.
+
+    Without a ``batch_id`` nothing is logged: the caller picks the rows that are still to be merged.
+    """
     log_path = log_path or os.path.join(os.path.dirname(target.rstrip("/")),
                                         os.path.basename(target.rstrip("/")) + "_progress")
-    if batch_id in applied_batches(spark, log_path):
+    if batch_id is not None and batch_id in applied_batches(spark, log_path):
         return False
     keys = [keys] if isinstance(keys, str) else list(keys)
     if not path_exists(spark, target):
         merged = latest_per_key(batch, keys, order_col)
     else:
-        parts = batch.select(partition_col).distinct()
-        current = spark.read.parquet(target).join(F.broadcast(parts), partition_col, "left_semi")
+        # A new version may belong to another partition than the stored one: both are rewritten.
+        stored = spark.read.parquet(target)
+        moved = stored.select(*dict.fromkeys([*keys, partition_col])).join(batch.select(*keys).distinct(), keys, "left_semi")
+        parts = batch.select(partition_col).union(moved.select(partition_col)).distinct() \
+            .withColumnRenamed(partition_col, "_part")
+        current = stored.join(parts, stored[partition_col].eqNullSafe(F.col("_part")), "left_semi")
         merged = latest_per_key(current.unionByName(batch.select(*current.columns)), keys, order_col)
         # The target partitions being replaced are also an input: freeze the merge result
         # in the checkpoint folder before overwriting them.
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)
-    # One task per touched partition value writes its files (few, larger files).
-    (merged.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A few tasks per touched partition value write its files, so a large month has no single writer.
+    (merged.repartition(partition_col, F.pmod(F.xxhash64(*keys), F.lit(WRITERS))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(target))
-    record_batch(spark, log_path, batch_id, -1)
+    if batch_id is not None:
+        record_batch(spark, log_path, batch_id, -1)
     return True

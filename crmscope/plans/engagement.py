@@ -33,8 +33,14 @@ def unique_events(spark: SparkSession, data_dir: str, columns) -> DataFrame:
 
 
 def is_json_object(c):
-    """True when the text parses as a JSON object (``json_object_keys`` is null otherwise)."""
-    return F.json_object_keys(F.col(c)).isNotNull()
+    """True when the whole text is one JSON object in the strict syntax.
+
+    Spark's parser stops at the end of the first value. Inside brackets it has to read on, so text
+    after the object is an error or a second element.
+    """
+    inside = F.concat(F.lit("["), F.col(c), F.lit("]"))
+    found = F.from_json(inside, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(found) == 1) & found[0].isNotNull(), F.lit(False))
 
 
 def validation_reasons(events: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def export_bad_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str
     sinks.write_csv(spark.read.parquet(f"{root}/quarantine"), f"{root}/quarantine_csv")
     counts = checked.groupBy("source_file").agg(F.count_if(~F.col("bad")).alias("good_lines"),
                                                 F.count_if(F.col("bad")).alias("bad_lines"))
-    sinks.write_table(counts, f"{root}/line_counts", partitions=1)
+    sinks.write_table(counts, f"{root}/line_counts")
     return spark.read.parquet(f"{root}/quarantine")
 
 

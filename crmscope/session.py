@@ -2,7 +2,7 @@
 
 Jobs never pick a machine-local temporary folder: intermediate tables go under the
 cluster's ``spark.checkpoint.dir`` and results under the output root, which is the
-``crmscope.output.dir`` setting when present, else the SQL warehouse folder.
+``spark.crmscope.output.dir`` setting when present, else the SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -12,15 +12,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "crmscope.output.dir"
+OUTPUT_CONF = "spark.crmscope.output.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "crmscope",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, adaptive execution, no UI."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs expect: UTC, adaptive execution, no UI.
+
+    On a cluster ``spark.sql.shuffle.partitions`` keeps the cluster's own value unless given.
+    """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -28,6 +32,8 @@ def build_session(master: str = "local[*]", app: str = "crmscope",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 # One CSV field after its separating comma: a double-quoted field (with "" escapes) or a
 # run of non-commas. Lines are matched with a comma put in front of them, so every match
 # is non-empty and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# The possessive loop keeps no backtracking state, so a field may be of any length.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"|[^,]*+)'
 BOM = "\ufeff"
 # Field texts read as missing, compared trimmed and case-insensitively.
 NULL_TOKENS = ("", "na", "n/a", "null", "none", "nan", "-")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crmscope.functions.columns import norm_key, utc_date, utc_wall_clock
 from crmscope.operators.dedup import latest_per_key
-from crmscope.operators.merge import merge_latest, path_exists
+from crmscope.operators.merge import WRITERS, merge_latest, path_exists
 from crmscope.session import ensure_checkpoint_dir
 
 EVENT_COLUMNS = ["event_id", "customer_id", "user_ref", "session_ref", "event_ts", "event_type",
@@ -51,7 +51,7 @@ def update_batch(events_target: str, daily_target: str):
         stored = spark.read.parquet(events_target).where(F.col("activity_month").isin(months))
         daily = daily_activity(stored).withColumn("activity_month", F.date_format("activity_date", "yyyy-MM"))
         daily = daily.checkpoint(eager=True)
-        (daily.repartition("activity_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (daily.repartition("activity_month", F.pmod(F.xxhash64("customer_id"), F.lit(WRITERS))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("activity_month").parquet(daily_target))
     return apply
 

@@ -18,7 +18,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="crmscope-test-")
     s = build_session("local[4]", "crmscope-tests", 8, extra={
         "spark.checkpoint.dir": os.path.join(scratch, "ckpt"),
-        "crmscope.output.dir": os.path.join(scratch, "out"),
+        "spark.crmscope.output.dir": os.path.join(scratch, "out"),
         "spark.sql.warehouse.dir": os.path.join(scratch, "wh"),
         "spark.driver.memory": "4g",
     })
