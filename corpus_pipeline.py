@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmscope.llm.byte_bpe import encode_texts, load_ranks
@@ -21,13 +21,16 @@ from crmscope.llm.text_language import identify_languages
 from crmscope.session import scratch_path
 from crmscope.sources.tables import read_table
 
-ROW_KEY = F.xxhash64("doc_id", "text")
+
+def row_key() -> Column:
+    """The hash of id and text by which the operators name a row."""
+    return F.xxhash64("doc_id", "text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is in a known language."""
     found = identify_languages(docs, host=F.col("source")).where("kept").select("key")
-    return docs.withColumn("key", ROW_KEY).join(found, "key", "left_semi").select(*docs.columns)
+    return docs.withColumn("key", row_key()).join(found, "key", "left_semi").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     groups = link_near_duplicates(docs, shingle_words=5, similarity="0.8").where("kept")
     alone = F.coalesce(F.hex("component"), F.col("key").cast("string"))
     chosen = groups.groupBy(alone.alias("group")).agg(F.min("key").alias("key")).select("key")
-    return docs.withColumn("key", ROW_KEY).join(chosen, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
+    return docs.withColumn("key", row_key()).join(chosen, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     copies = mix_sources(docs).groupBy("key").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
-    rows = docs.withColumn("key", ROW_KEY).dropDuplicates(["key"]).join(copies, "key")
+    rows = docs.withColumn("key", row_key()).dropDuplicates(["key"]).join(copies, "key")
     return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 
