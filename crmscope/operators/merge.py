@@ -20,20 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmscope.operators.dedup import latest_per_key
-from crmscope.session import ensure_checkpoint_dir
+from crmscope.session import ensure_checkpoint_dir, path_exists
 
 
 # Tasks that share the rows of one partition value when a merge writes it.
 WRITERS = 4
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def applied_batches(spark: SparkSession, log_path: str) -> set:
     if not path_exists(spark, log_path):
         return set()

@@ -1,106 +1,95 @@
 """Incremental refresh of customer-quarter revenue from daily transaction loads.
 
 A load is the set of transaction rows ingested on one calendar day (UTC), applied in
-day order. Two tables are kept, both partitioned by quarter label:
-
-- ``lines``: the latest version of every transaction_id seen so far (clean or not);
-- ``revenue``: the customer-quarter totals over the clean lines of ``lines``.
-
-Applying loads: the load's latest version per transaction_id replaces an older stored
-version; the quarters touched (those of the new versions and of the versions they
-replace) are the only partitions rewritten, and their totals are recomputed from
-``lines``, so history outside them is never read or recomputed. Because totals are
-recomputed rather than adjusted, applying a load twice changes nothing.
-
-Progress: before rewriting, a pending record lists the touched quarters; after both
-tables are written, a done record carries the last applied day. A restart skips done
-days and re-finishes a pending merge with the quarters it recorded. Consecutive days
-can be merged together (latest-wins replacement is the same whether the days are
-applied one by one or as one run), which ``days_per_merge`` sets.
+day order. Two tables are kept, both split by quarter label:
+
+- ``line_versions``: the latest version of every transaction_id seen so far (clean or not);
+- ``revenue_versions``: the customer-quarter totals over its clean lines.
+
+A merge touches the quarters of its new lines and of the stored lines that they replace.
+It writes these quarters, and only these, to a new folder; then one record in ``merges``
+publishes them. A quarter's rows are those of the last published merge that covers it, so
+nothing is ever rewritten in place: a merge stopped midway stays unseen and is simply done
+again, and readers never meet a half-written table. Totals are recomputed from whole
+quarters rather than adjusted, so applying a load twice changes nothing.
+
+Stored lines that a load replaces are found by their ids, the only column read outside the
+touched quarters. Consecutive days can be merged together (latest-wins replacement is the
+same whether the days are applied one by one or as one run), which ``days_per_merge`` sets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmscope.functions.columns import net_revenue, sum_or_zero, utc_wall_clock
 from crmscope.operators.dedup import latest_per_key
-from crmscope.operators.merge import path_exists
 from crmscope.plans import revenue as rv
-from crmscope.session import dataset_tag, ensure_checkpoint_dir, output_path
+from crmscope.session import dataset_tag, ensure_checkpoint_dir, output_path, path_exists
 from crmscope.sources.tables import transactions
 
 LINE_COLUMNS = [*rv.LINE_COLUMNS, "ingested_at"]
-BROADCAST_IDS = 2_000_000
-# Stands for a null quarter label in the progress log.
-NULL_LABEL = "\u0000null"
+REVENUE_SCHEMA = "customer_id bigint, fiscal_quarter string, revenue_usd double, lines bigint"
+MERGE_SCHEMA = "number int, merge string, last_day string, parts array<string>"
+
 
+def _part() -> Column:
+    """Folder name of a quarter label; null and empty labels have one of their own."""
+    return F.coalesce(F.concat(F.lit("label "), F.col("fiscal_quarter")), F.lit("none"))
 
-def _progress(spark: SparkSession, path: str):
-    if not path_exists(spark, path):
-        return None, []
-    rows = spark.read.parquet(path).collect()
-    done = [r for r in rows if r.state == "done"]
-    last = max((r.last_day for r in done), default=None)
-    pending = [r for r in rows if r.state == "pending" and (last is None or r.last_day > last)]
-    return last, pending
 
+def published_merges(spark: SparkSession, root: str) -> list:
+    """Records of the published merges, oldest first."""
+    path = f"{root}/merges"
+    return spark.read.schema(MERGE_SCHEMA).parquet(path).orderBy("number").collect() if path_exists(spark, path) else []
 
-def _log(spark: SparkSession, path: str, state: str, last_day: str, quarters) -> None:
-    spark.createDataFrame([(state, last_day, list(quarters))],
-                          "state string, last_day string, quarters array<string>") \
-        .write.mode("append").parquet(path)
 
+def _versions(spark: SparkSession, path: str, schema: str, merges: list) -> DataFrame:
+    """Each quarter as its last merge left it, with ``part``."""
+    newest = {part: m.merge for m in merges for part in m.parts}
+    if not newest:
+        return spark.createDataFrame([], f"{schema}, merge string, part string").drop("merge")
+    current = F.lit(False)
+    for merge in sorted(set(newest.values())):
+        current = current | ((F.col("merge") == merge) & F.col("part").isin([p for p, m in newest.items() if m == merge]))
+    return spark.read.schema(f"{schema}, merge string, part string").parquet(path).where(current).drop("merge")
 
-def _in_quarters(quarters) -> F.Column:
-    qs = [q for q in quarters if q is not None]
-    cond = F.col("fiscal_quarter").isin(qs) if qs else F.lit(False)
-    return cond | F.col("fiscal_quarter").isNull() if None in quarters else cond
 
+def current_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The customer-quarter table after the last published merge."""
+    return _versions(spark, f"{root}/revenue_versions", REVENUE_SCHEMA, published_merges(spark, root)).drop("part")
 
-def _replace_quarters(spark: SparkSession, path: str, rows: DataFrame, quarters: set) -> None:
-    """Make the ``quarters`` partitions of ``path`` hold exactly ``rows`` (checkpointed).
 
-    Partitions that still have rows are replaced by dynamic partition overwrite. A
-    touched quarter left without rows cannot be overwritten that way; in that rare case
-    the table is rewritten without it.
-    """
-    present = {r[0] for r in rows.select("fiscal_quarter").distinct().collect()}
-    emptied = quarters - present
-    if emptied and path_exists(spark, path):
-        keep = spark.read.parquet(path).where(~_in_quarters(emptied)).checkpoint(eager=True)
-        keep.write.mode("overwrite").partitionBy("fiscal_quarter").parquet(path)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("fiscal_quarter").parquet(path))
+def publish(spark: SparkSession, root: str, number: int, merge: str, last_day: str, parts: set) -> None:
+    spark.createDataFrame([(number, merge, last_day, sorted(parts))], MERGE_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(f"{root}/merges")
 
 
 def apply_loads(spark: SparkSession, batch: DataFrame, root: str, last_day: str) -> None:
     """Merge one run of loads (already restricted to its days) into the two tables."""
-    lines_path, revenue_path, log_path = f"{root}/lines", f"{root}/revenue", f"{root}/progress"
     ensure_checkpoint_dir(spark)
-    new = latest_per_key(batch.select(*LINE_COLUMNS), "transaction_id", "ingested_at").checkpoint(eager=True)
-    touched = {r[0] for r in new.select("fiscal_quarter").distinct().collect()}
-    stored = spark.read.parquet(lines_path).select(*LINE_COLUMNS) if path_exists(spark, lines_path) else None
-    if stored is not None:
-        ids = new.select("transaction_id")
-        ids = F.broadcast(ids) if new.count() <= BROADCAST_IDS else ids
-        prev = stored.join(ids, "transaction_id", "left_semi")
-        touched |= {r[0] for r in prev.select("fiscal_quarter").distinct().collect()}
-    _, pending = _progress(spark, log_path)
-    for p in pending:
-        touched |= {None if q == NULL_LABEL else q for q in p.quarters}
-    _log(spark, log_path, "pending", last_day, [NULL_LABEL if q is None else q for q in touched])
-
-    merged = new if stored is None else latest_per_key(
-        stored.where(_in_quarters(touched)).unionByName(new), "transaction_id", "ingested_at")
-    _replace_quarters(spark, lines_path, merged.checkpoint(eager=True), touched)
-    lines = spark.read.parquet(lines_path).where(_in_quarters(touched))
-    clean = lines.where(rv.is_clean()).select("customer_id", "fiscal_quarter", net_revenue().alias("net"))
-    totals = clean.groupBy("customer_id", "fiscal_quarter").agg(
-        sum_or_zero("net").alias("revenue_usd"), F.count(F.lit(1)).alias("lines"))
-    _replace_quarters(spark, revenue_path, totals.checkpoint(eager=True), touched)
-    _log(spark, log_path, "done", last_day, [])
+    merges = published_merges(spark, root)
+    number = len(merges) + 1
+    merge = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+    new = latest_per_key(batch.select(*LINE_COLUMNS), "transaction_id", "ingested_at") \
+        .withColumn("part", _part()).checkpoint(eager=True)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in new.drop("part").schema)
+    stored = _versions(spark, f"{root}/line_versions", schema, merges)
+    replaced = stored.select("transaction_id", "part").join(new.select("transaction_id"), "transaction_id", "left_semi")
+    touched = {r.part for r in new.select("part").union(replaced.select("part")).distinct().collect()}
+
+    lines_path = f"{root}/line_versions/merge={merge}"
+    latest_per_key(stored.where(F.col("part").isin(list(touched))).unionByName(new), "transaction_id", "ingested_at") \
+        .write.partitionBy("part").parquet(lines_path)
+    lines = spark.read.schema(f"{schema}, part string").parquet(lines_path)
+    clean = lines.where(rv.is_clean()).select("customer_id", "fiscal_quarter", "part", net_revenue().alias("net"))
+    clean.groupBy("customer_id", "fiscal_quarter", "part").agg(
+        sum_or_zero("net").alias("revenue_usd"), F.count(F.lit(1)).alias("lines")) \
+        .write.partitionBy("part").parquet(f"{root}/revenue_versions/merge={merge}")
+    publish(spark, root, number, merge, last_day, touched)
 
 
 def incremental_revenue_refresh(spark: SparkSession, data_dir: str, days_per_merge: int = 365,
@@ -110,12 +99,10 @@ def incremental_revenue_refresh(spark: SparkSession, data_dir: str, days_per_mer
     tx = transactions(spark, data_dir, LINE_COLUMNS).withColumn(
         "_day", F.date_format(utc_wall_clock("ingested_at", spark), "yyyy-MM-dd"))
     days = [r[0] for r in tx.select("_day").distinct().orderBy("_day").collect()]
-    last, _ = _progress(spark, f"{root}/progress")
+    last = max((m.last_day for m in published_merges(spark, root)), default=None)
     pending = [d for d in days if last is None or d > last]
     for i in range(0, len(pending), days_per_merge):
         run = pending[i:i + days_per_merge]
         batch = tx.where((F.col("_day") >= run[0]) & (F.col("_day") <= run[-1])).drop("_day")
         apply_loads(spark, batch, root, run[-1])
-    if not path_exists(spark, f"{root}/revenue"):
-        return spark.createDataFrame([], "customer_id bigint, fiscal_quarter string, revenue_usd double, lines bigint")
-    return spark.read.parquet(f"{root}/revenue").select("customer_id", "fiscal_quarter", "revenue_usd", "lines")
+    return current_revenue(spark, root)

@@ -7,22 +7,23 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crmscope.session import path_exists
+
 DIMENSIONS = ("dim_geography", "dim_industry", "dim_product")
 FACTS = ("fact_customers", "fact_transactions", "fact_engagement_events",
          "fact_usage_monthly", "crm_export_lines")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    p = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.exists(p) or "://" in data_dir:
-        return p
-    return os.path.join(data_dir, name)
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``<name>.parquet`` in the data folder if it exists, else ``<name>``."""
+    path = os.path.join(data_dir, f"{name}.parquet")
+    return path if path_exists(spark, path) else os.path.join(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read one table; an explicit column list keeps the scan's ReadSchema narrow."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(spark, data_dir, name))
     if columns is not None:
         df = df.select(*columns)
     return df
