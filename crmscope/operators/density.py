@@ -52,7 +52,7 @@ def _dist(a_cols, b_cols):
 
 
 def dbscan(points: DataFrame, key: str, coords: Sequence[str], eps: float = 0.5,
-           min_points: int = 10, max_rounds: int = 1000) -> DataFrame:
+           min_points: int = 10) -> DataFrame:
     """``key``, ``is_core``, ``cluster_id`` for every point (null coordinates are not allowed)."""
     spark = points.sparkSession
     ensure_checkpoint_dir(spark)
@@ -118,7 +118,7 @@ def dbscan(points: DataFrame, key: str, coords: Sequence[str], eps: float = 0.5,
     edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct() \
         .checkpoint(eager=True)
     labels = cell_label.select(src.alias("cell"), "_label").checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         lab_b = labels.select(F.col("cell").alias("b"), F.col("_label").alias("_lb"))
         best = edges.join(lab_b, "b").groupBy("a").agg(F.min("_lb").alias("_m"))
         new = labels.join(best, labels["cell"] == best["a"], "left").select(

@@ -68,6 +68,10 @@ def churn_skew_and_caps(spark: SparkSession, data_dir: str, out_dir: str | None
     return fitted.apply(cleaned)
 
 
+ENGAGEMENT_NUMERIC = ["activity_ratio", "engagement_score", "low_adoption", "adoption_x_dau"]
+ENGAGEMENT_TEXT = ["adoption_level"]
+
+
 def adoption_level(adoption="feature_adoption_pct"):
     x = F.col(adoption)
     expr = F.lit(None).cast("string")
@@ -76,21 +80,22 @@ def adoption_level(adoption="feature_adoption_pct"):
     return expr
 
 
-def engagement_features(cur: DataFrame) -> DataFrame:
-    """Engagement features from raw usage values; the table-wide max is a one-row
-    aggregate whose single value becomes a literal of the projection."""
+def with_engagement(cur: DataFrame) -> DataFrame:
+    """``cur`` with engagement features from its raw usage values; the table-wide max is a
+    one-row aggregate whose single value becomes a literal of the projection."""
     mx = cur.agg(F.max("daily_active_users")).first()[0]
     dau, ad = F.col("daily_active_users"), F.col("feature_adoption_pct")
     ratio = dau / F.lit(mx) if mx else F.lit(None).cast("double")
     return cur.select(
-        "customer_id", ratio.alias("activity_ratio"),
+        "*", ratio.alias("activity_ratio"),
         (0.6 * ad + 0.4 * dau).alias("engagement_score"),
         F.when(ad < 30, 1).when(ad >= 30, 0).cast("int").alias("low_adoption"),
         (ad * dau).alias("adoption_x_dau"), adoption_level().alias("adoption_level"))
 
 
 def churn_engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement_features(current(spark, data_dir, ["daily_active_users", "feature_adoption_pct"]))
+    usage = current(spark, data_dir, ["daily_active_users", "feature_adoption_pct"])
+    return with_engagement(usage).select("customer_id", *ENGAGEMENT_NUMERIC, *ENGAGEMENT_TEXT)
 
 
 def churn_rule_label(spark: SparkSession, data_dir: str, dau_threshold: float = 20.0,

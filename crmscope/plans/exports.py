@@ -99,8 +99,15 @@ def assemble_churn_rows(lines: DataFrame, layout: DataFrame | None = None) -> Da
 
 def churn_extract_assembly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stack every extract into one typed churn table; writes it and a per-file report."""
-    lines = export_lines(spark, data_dir)
-    root = output_path(spark, "exports", out_dir=out_dir)
+    return assemble_extracts(spark, export_lines(spark, data_dir), output_path(spark, "exports", out_dir=out_dir))
+
+
+def assemble_extract_files(spark: SparkSession, folder: str, glob: str = "*.csv", out_dir: str | None = None) -> DataFrame:
+    """The same for a folder of CSV extract files, subfolders included."""
+    return assemble_extracts(spark, xl.read_extract_lines(spark, folder, glob), output_path(spark, "export_files", out_dir=out_dir))
+
+
+def assemble_extracts(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     # One row per file, used by both outputs: computed once.
     layout = header_layout(lines).cache()
     rows = assemble_churn_rows(lines, layout)

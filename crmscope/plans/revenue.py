@@ -169,6 +169,19 @@ def quarter_label_parse(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(label_well_formed(), F.lit(False)).alias("well_formed"), "rows"))
 
 
+def revenue_from_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per quarter of lines that state no amount, taken as quantity * unit price.
+
+    These lines are not clean, so no other revenue table holds them; this one shows what is
+    missing there. Lines that also lack a customer, quarter, rate, quantity or price stay out.
+    """
+    extra = ("quantity", "unit_price")
+    latest = latest_lines(transactions(spark, data_dir, [*LINE_COLUMNS, *extra, "ingested_at"]), extra)
+    priced = latest.where("transaction_amount_local is null").withColumn(
+        "transaction_amount_local", F.col("quantity") * F.col("unit_price")).where(is_clean())
+    return priced.groupBy("fiscal_quarter").agg(sum_or_zero(net_revenue()).alias("revenue_usd"), F.count(F.lit(1)).alias("lines"))
+
+
 def revenue_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per year, customer region, industry sector and product family, one long table.
 
@@ -290,6 +303,19 @@ GROUP BY fiscal_quarter
 ORDER BY year, quarter NULLS LAST, fiscal_quarter
 """
 
+REVENUE_FROM_UNIT_PRICES_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) AS rn
+    FROM fact_transactions) t WHERE rn = 1)
+SELECT fiscal_quarter, coalesce(sum(quantity * unit_price * fx_rate_to_usd * (1 - discount_pct / 100)), 0) AS revenue_usd,
+       count(*) AS lines
+FROM latest
+WHERE transaction_amount_local IS NULL AND customer_id IS NOT NULL AND fiscal_quarter IS NOT NULL
+  AND fx_rate_to_usd IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL
+GROUP BY fiscal_quarter
+"""
+
 QUARTER_TREND_SQL = _WITH_LINES + """
 SELECT CAST(right(fiscal_quarter, 4) AS INTEGER) AS year,
        CASE WHEN regexp_full_match(substr(fiscal_quarter, 2, 1), '[0-9]')

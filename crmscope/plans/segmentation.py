@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmscope.functions.columns import LOW_MEDIUM_HIGH, ordinal_code, tier_code, zero_if_null
+from crmscope.functions.columns import (LOW_MEDIUM_HIGH, ordinal_code, sum_or_zero, tidy_title, tier_code,
+                                        zero_if_null)
 from crmscope.operators import clustering as cl
 from crmscope.operators import encoding as enc
 from crmscope.operators.sampling import exact_fraction, exact_n
 from crmscope.plans.customers import SEGMENT_GROUPS, SEGMENT_NULL_THRESHOLD, current, transacting_customer_ids
+from crmscope.plans.revenue import CUSTOMER_TOTAL_REVENUE_SQL, customer_total_revenue
 from crmscope.session import ensure_checkpoint_dir, output_path
 from crmscope.sources import sinks
 from crmscope.sources.tables import customers
@@ -121,7 +123,7 @@ def stand_in_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.standardize(pts, POINT_COORDS)
 
 
-def cluster_silhouette(spark: SparkSession, data_dir: str, reference_size: int = 2000) -> DataFrame:
+def cluster_silhouette(spark: SparkSession, data_dir: str, reference_size: int = cl.REFERENCE_MEMBERS) -> DataFrame:
     return cl.silhouette(stand_in_points(spark, data_dir), POINT_COORDS, "cluster", "customer_id",
                          reference_size=reference_size)
 
@@ -250,32 +252,76 @@ def segment_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def segment_hierarchy_ward(spark: SparkSession, data_dir: str, max_leaves: int = 200,
-                           seed: int = 42) -> DataFrame:
+                           seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Ward merge table over the prepared features.
 
-    Spark reduces the customers to at most ``max_leaves`` weighted k-means centres (one
-    pass per iteration over the data); Ward's agglomeration then runs over those
-    centres only. With at most ``max_leaves`` customers the leaves are the customers
-    themselves and the hierarchy is exact.
+    K-means first reduces the customers to at most ``max_leaves`` weighted centres (fewer
+    customers are their own centres); these are the leaves, numbered from 0, that Ward's
+    agglomeration merges. Each customer's leaf is written to ``segments/hierarchy_leaves``,
+    so that any merge can be traced back to its customers.
     """
     matrix, feats = prepare_segment_features(spark, data_dir)
     vectors = cl.assemble(matrix, feats).cache()
-    n = vectors.count()
-    if n == 0:
-        return spark.createDataFrame([], "step int, left_id int, right_id int, distance double, size double")
-    if n <= max_leaves:
-        pts = np.array([r.features.toArray() for r in vectors.select("features").collect()])
-        w = np.ones(len(pts))
-    else:
-        model = KMeans(k=max_leaves, seed=seed, predictionCol="leaf").fit(vectors)
-        sizes = {r.leaf: r.n for r in model.transform(vectors).groupBy("leaf").agg(F.count("*").alias("n")).collect()}
-        cent = model.clusterCenters()
-        keep = [i for i in range(len(cent)) if sizes.get(i, 0) > 0]
-        pts = np.array([cent[i] for i in keep])
-        w = np.array([float(sizes[i]) for i in keep])
+    path = output_path(spark, "segments", "hierarchy_leaves", out_dir=out_dir)
+    schema = "step int, left_id int, right_id int, distance double, size double"
+    if vectors.isEmpty():
+        sinks.write_table(vectors.select("customer_id", F.lit(0).alias("leaf_id")), path)
+        return spark.createDataFrame([], schema)
+    model = KMeans(k=max_leaves, seed=seed, predictionCol="centre").fit(vectors)
+    found = model.transform(vectors)
+    sizes = {r.centre: r.n for r in found.groupBy("centre").agg(F.count("*").alias("n")).collect()}
+    used = sorted(sizes)
+    leaf = F.array_position(F.array(*map(F.lit, used)), F.col("centre")) - 1
+    sinks.write_table(found.select("customer_id", leaf.cast("int").alias("leaf_id")), path)
     vectors.unpersist()
-    merges = cl.ward_merges(pts, w)
-    return spark.createDataFrame(merges, "step int, left_id int, right_id int, distance double, size double")
+    centres = model.clusterCenters()
+    merges = cl.ward_merges(np.array([centres[i] for i in used]), np.array([float(sizes[i]) for i in used]))
+    return spark.createDataFrame(merges, schema)
+
+
+def segment_validity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well the fitted clusters separate, for each k of the sweep: inertia, silhouette,
+    Davies-Bouldin (lower is better) and Calinski-Harabasz (higher is better)."""
+    vectors, rows, models, best = _sweep(spark, data_dir, out_dir=out_dir)
+    coords = [c for c in vectors.columns if c not in ("customer_id", "features")]
+    out = []
+    for k, inertia, silhouette in rows:
+        labelled = models[k].transform(vectors)
+        out.append((k, inertia, silhouette, cl.davies_bouldin(labelled, coords, "cluster").first().davies_bouldin,
+                    cl.calinski_harabasz(labelled, coords, "cluster").first().calinski_harabasz, k == best))
+    vectors.unpersist()
+    return spark.createDataFrame(out, "k int, inertia double, silhouette double, davies_bouldin double, "
+                                      "calinski_harabasz double, chosen boolean")
+
+
+def group_revenue(members: DataFrame, totals: DataFrame, group: str) -> DataFrame:
+    """Customers, revenue and share of all revenue per ``group`` of ``members``; a customer
+    without revenue counts with 0."""
+    per = members.join(totals.select("customer_id", "revenue_usd"), "customer_id", "left").groupBy(group).agg(
+        F.count(F.lit(1)).alias("customers"), sum_or_zero("revenue_usd").alias("revenue_usd"))
+    # One row per group: the total is a window over a handful of rows.
+    total = F.sum("revenue_usd").over(Window.partitionBy())
+    return per.withColumn("revenue_share", F.when(total != 0, F.col("revenue_usd") / total))
+
+
+def revenue_by_account_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoiced revenue of current customers per account tier (spellings unified)."""
+    tiers = current(spark, data_dir, ["account_tier"]).select("customer_id", tidy_title("account_tier").alias("account_tier"))
+    return group_revenue(tiers, customer_total_revenue(spark, data_dir), "account_tier")
+
+
+def segment_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each fitted k-means segment: customers, invoiced revenue and its share, mean measures."""
+    labels = segment_kmeans(spark, data_dir, out_dir=out_dir)
+    means = labels.join(current(spark, data_dir, PROFILE_COLUMNS), "customer_id").groupBy("cluster").agg(
+        *[F.avg(c).alias(c) for c in PROFILE_COLUMNS])
+    return group_revenue(labels, customer_total_revenue(spark, data_dir), "cluster").join(means, "cluster").orderBy("cluster")
+
+
+def nominal_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers with each nominal column as the number of its level, in code point order."""
+    cur = current(spark, data_dir, NOMINAL_COLUMNS).select("customer_id", *NOMINAL_COLUMNS)
+    return enc.fit_levels(cur, NOMINAL_COLUMNS).label_encode(cur)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
@@ -395,3 +441,16 @@ s AS (SELECT p.customer_id,
       GROUP BY p.customer_id, p.cluster, sz.n)
 SELECT (SELECT count(*) FROM pts) AS points, CAST((SELECT count(*) FROM sz) AS INTEGER) AS clusters,
        avg(s) AS silhouette FROM s"""
+
+NOMINAL_LABEL_CODES_SQL = "WITH " + _cur(NOMINAL_COLUMNS) + """
+SELECT customer_id, """ + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL THEN CAST(dense_rank() OVER (ORDER BY {c} NULLS LAST) - 1 AS INTEGER) END AS {c}"
+    for c in NOMINAL_COLUMNS) + """
+FROM cur"""
+
+REVENUE_BY_ACCOUNT_TIER_SQL = "WITH " + _cur(["account_tier"]) + """,
+totals AS (""" + CUSTOMER_TOTAL_REVENUE_SQL + """),
+per AS (SELECT upper(left(trim(account_tier), 1)) || lower(substr(trim(account_tier), 2)) AS account_tier,
+               count(*) AS customers, coalesce(sum(revenue_usd), 0) AS revenue_usd
+        FROM cur LEFT JOIN totals USING (customer_id) GROUP BY 1)
+SELECT account_tier, customers, revenue_usd, revenue_usd / sum(revenue_usd) OVER () AS revenue_share FROM per"""

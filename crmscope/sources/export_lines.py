@@ -9,7 +9,7 @@ double-quoted fields (a quoted field may hold commas and doubled quotes).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # One CSV field after its separating comma: a double-quoted field (with "" escapes) or a
@@ -84,16 +84,17 @@ def as_flag(v: Column) -> Column:
 def read_extract_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """Every extract file under ``root`` as ``(source_file, line_number, line)``.
 
-    Files are found recursively; unreadable files are skipped (``ignoreCorruptFiles``).
-    Each file is read whole so that line numbers are exact; extracts are modest files,
-    and many files spread over many tasks.
+    Files are found recursively; unreadable files are skipped (``ignoreCorruptFiles``). Large
+    files are read in splits by many tasks. A line's number is its place in its split plus
+    the lines in earlier splits of the file, known from one small row per split. A leading
+    byte-order mark is no part of the first line.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-             .option("ignoreCorruptFiles", "true").text(root, wholetext=True)
-             .select(F.input_file_name().alias("source_file"), F.col("value")))
-    parts = files.select("source_file", F.split(F.col("value"), r"\r?\n").alias("parts"))
-    lines = parts.select("source_file", F.size("parts").alias("_n"),
-                         F.posexplode("parts").alias("i", "line"))
-    # A trailing newline leaves one empty last element that is not a line of the file.
-    return (lines.where(~((F.col("i") == F.col("_n") - 1) & (F.col("line") == "")))
-            .select("source_file", (F.col("i") + 1).cast("bigint").alias("line_number"), "line"))
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .option("ignoreCorruptFiles", "true").text(root)
+             .select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("split"),
+                     F.col("value").alias("line"), F.monotonically_increasing_id().alias("at")))
+    earlier = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("source_file", "split").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        "source_file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(splits, ["source_file", "split"]).select(
+        "source_file", (F.col("at") + F.col("shift")).cast("bigint").alias("line_number"), "line")

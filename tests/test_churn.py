@@ -48,6 +48,21 @@ def test_skew_and_caps_fit_once(spark, sf01, tmp_path):
             assert p.transform in ("log1p", "none")
 
 
+def test_skewed_values_are_logged_and_capped(spark):
+    import numpy as np
+    from crmscope.operators.encoding import fit_skew_caps
+    # made-up values for the test: one long tail, one without skew
+    rows = [(float(2 ** (i % 8)), float(i % 8)) for i in range(80)] + [(1e9, 3.0)]
+    df = spark.createDataFrame(rows, "long_tail double, even double")
+    out = fit_skew_caps(df, ["long_tail", "even"]).apply(df).toPandas()
+    logged = np.log1p(np.array([r[0] for r in rows]))
+    low, high = np.quantile(logged, [0.25, 0.75])
+    reach = 1.5 * (high - low)
+    assert np.allclose(np.sort(out.long_tail), np.sort(np.clip(logged, low - reach, high + reach)))
+    assert out.long_tail.max() < logged.max()
+    assert sorted(out.even) == sorted(r[1] for r in rows)
+
+
 def test_auc_ties_count_half(spark):
     from crmscope.operators.metrics import roc_auc
     df = spark.createDataFrame([(0.9, 1), (0.5, 1), (0.5, 0), (0.1, 0), (None, 1)], "s double, y int")

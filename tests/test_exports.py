@@ -96,5 +96,5 @@ def test_read_extract_folder_round_trip(spark, tmp_path):
     got = sorted((os.path.basename(r.source_file), r.line_number, r.line)
                  for r in xl.read_extract_lines(spark, str(root)).collect())
     assert got == [("b.csv", 1, "customer_id,tenure_months"), ("b.csv", 2, "3,4"), ("b.csv", 3, ""),
-                   ("b.csv", 4, "5,6,7"), ("x.csv", 1, "\ufeffCustomer ID,Churn"), ("x.csv", 2, '1,"Yes, really"'),
+                   ("b.csv", 4, "5,6,7"), ("x.csv", 1, "Customer ID,Churn"), ("x.csv", 2, '1,"Yes, really"'),
                    ("x.csv", 3, "2,No")]

@@ -12,6 +12,7 @@ CASES = [
     (rv.quarter_trend, rv.QUARTER_TREND_SQL, True),
     (rv.quarter_label_parse, rv.QUARTER_LABEL_PARSE_SQL, False),
     (rv.revenue_by_dimension, rv.REVENUE_BY_DIMENSION_SQL, False),
+    (rv.revenue_from_unit_prices, rv.REVENUE_FROM_UNIT_PRICES_SQL, False),
     (rv.revenue_summary_job, rv.REVENUE_SUMMARY_JOB_SQL, False),
     (rv.clean_transaction_lines, rv.CLEAN_LINES_SQL, False),
 ]

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from crmscope.operators import clustering as cl
@@ -14,6 +15,8 @@ CASES = [
     (sg.cluster_profile, sg.CLUSTER_PROFILE_SQL),
     (sg.cluster_calinski_harabasz, sg.CLUSTER_CALINSKI_HARABASZ_SQL),
     (sg.cluster_davies_bouldin, sg.CLUSTER_DAVIES_BOULDIN_SQL),
+    (sg.nominal_label_codes, sg.NOMINAL_LABEL_CODES_SQL),
+    (sg.revenue_by_account_tier, sg.REVENUE_BY_ACCOUNT_TIER_SQL),
 ]
 
 
@@ -76,3 +79,61 @@ def test_kmeans_labels_nearest_centre(spark, sf01, tmp_path):
     assert k == chosen[0]
     n = labels.count()
     assert n == labels.select("customer_id").distinct().count()
+    # each cluster is exactly the customers nearest to one centre of the stored model
+    matrix = spark.read.parquet(str(tmp_path / "segments" / "feature_matrix")).toPandas().sort_values("customer_id")
+    centres = np.array(KMeansModel.load(str(tmp_path / "segments" / "kmeans_model")).clusterCenters())
+    x = matrix.drop(columns="customer_id").to_numpy(float)
+    nearest = np.linalg.norm(x[:, None] - centres[None], axis=2).argmin(axis=1)
+    found = labels.toPandas().sort_values("customer_id").cluster.to_numpy()
+    assert len(found) == len(nearest) and len(set(zip(found, nearest))) == k
+
+
+def test_feature_matrix_is_standardized(spark, sf01, tmp_path):
+    m = sg.segment_feature_matrix(spark, sf01, out_dir=str(tmp_path)).toPandas()
+    want = run_sql(sf01, """SELECT count(DISTINCT customer_id) AS n FROM fact_customers
+                            WHERE customer_id IN (SELECT customer_id FROM fact_transactions)""").n[0]
+    assert m.customer_id.is_unique and len(m) == want
+    x = m.drop(columns="customer_id")
+    assert not x.isna().any().any()
+    scaled = [c for c in x.columns if not set(x[c].unique()) <= {0, 1}]
+    assert len(scaled) > 10
+    assert np.allclose(x[scaled].mean(), 0, atol=1e-9) and np.allclose(x[scaled].std(ddof=0), 1, atol=1e-9)
+
+
+def test_sampled_silhouette_of_the_whole_feature_matrix(spark, sf01):
+    matrix, names = sg.prepare_segment_features(spark, sf01)
+    df = matrix.withColumn("cluster", (F.col("lifetime_revenue_usd") > 0).cast("int")).checkpoint()
+    full = cl.silhouette(df, names, "cluster", "customer_id").first().silhouette
+    part = cl.silhouette(df, names, "cluster", "customer_id", reference_size=100).first().silhouette
+    assert abs(full - part) < 0.02
+
+
+def test_sweep_chooses_the_best_silhouette_and_reports_validity(spark, sf001, tmp_path):
+    rows = sg.choose_k_sweep(spark, sf001, out_dir=str(tmp_path)).collect()
+    assert [r.k for r in rows] == [2, 3, 4, 5, 6]
+    assert [r.k for r in rows if r.chosen] == [max(rows, key=lambda r: (r.silhouette, -r.k)).k]
+    validity = sg.segment_validity(spark, sf001, out_dir=str(tmp_path)).collect()
+    assert [(r.k, r.chosen) for r in validity] == [(r.k, r.chosen) for r in rows]
+    assert all(r.davies_bouldin > 0 and r.calinski_harabasz > 0 for r in validity)
+
+
+def test_hierarchy_leads_back_to_customers(spark, sf01, tmp_path):
+    merges = sg.segment_hierarchy_ward(spark, sf01, max_leaves=30, out_dir=str(tmp_path)).collect()
+    leaves = spark.read.parquet(str(tmp_path / "segments" / "hierarchy_leaves")).toPandas()
+    sizes = leaves.groupby("leaf_id").size().to_dict()
+    n = len(sizes)
+    assert leaves.customer_id.is_unique and sorted(sizes) == list(range(n)) and len(merges) == n - 1
+    for r in merges:
+        sizes[n + r.step - 1] = sizes.pop(r.left_id) + sizes.pop(r.right_id)
+        assert sizes[n + r.step - 1] == r.size
+    assert list(sizes.values()) == [len(leaves)]
+
+
+def test_segment_profile_covers_all_customers(spark, sf001, tmp_path):
+    from crmscope.plans.revenue import customer_total_revenue
+    rows = sg.segment_profile(spark, sf001, out_dir=str(tmp_path)).toPandas()
+    members = spark.read.parquet(str(tmp_path / "segments" / "cluster_labels"))
+    assert rows.customers.sum() == members.count()
+    revenue = customer_total_revenue(spark, sf001).join(members, "customer_id").toPandas().groupby("cluster").revenue_usd.sum()
+    assert np.allclose(rows.set_index("cluster").revenue_usd, revenue) and abs(rows.revenue_share.sum() - 1) < 1e-9
+    assert rows.lifetime_revenue_usd.is_monotonic_increasing

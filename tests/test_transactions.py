@@ -79,7 +79,7 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
     rows = [("a", 0.0)] * 300 + [("a", float(v)) for v in rng.normal(size=50)] + \
         [("b", float(v)) for v in rng.integers(0, 5, 41)] + [("c", 7.0)] + [(None, 1.0), (None, 3.0)] + [("d", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
-    got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75), distinct_limit=0).collect()}
+    got = {r.g: (r.n, r.q0, r.q1, r.q2) for r in exact_quantiles(df, "g", "v", (0.25, 0.5, 0.75)).collect()}
     for g in ("a", "b", "c", None):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         want = np.quantile(vals, [0.25, 0.5, 0.75])
@@ -88,11 +88,13 @@ def test_exact_quantiles_match_numpy_with_heavy_ties(spark):
     assert "d" not in got
 
 
-def test_exact_quantiles_rank_path_equals_percentile_path(spark):
+def test_exact_quantiles_equal_percentile_aggregate(spark):
+    from pyspark.sql import functions as F
     from crmscope.operators.ordering import exact_quantiles
     rows = [(i % 3, float((i * 37) % 101)) for i in range(400)]
     df = spark.createDataFrame(rows, "g int, v double")
     a = sorted(tuple(r) for r in exact_quantiles(df, "g", "v", (0.1, 0.5, 0.9)).collect())
-    b = sorted(tuple(r) for r in exact_quantiles(df, "g", "v", (0.1, 0.5, 0.9), distinct_limit=0).collect())
+    b = sorted((r.g, r.n, *r.q) for r in df.groupBy("g").agg(
+        F.count("v").alias("n"), F.percentile("v", F.array(*map(F.lit, (0.1, 0.5, 0.9)))).alias("q")).collect())
     assert len(a) == 3 and all(x[:2] == y[:2] and all(abs(p - q) < 1e-12 for p, q in zip(x[2:], y[2:]))
                                for x, y in zip(a, b))
