@@ -2,7 +2,8 @@
 
 For each known language the log probabilities of four kinds of evidence add up:
 
-- the text: word hashes under a naive Bayes model learnt from all declared texts;
+- the text: hashes of its words, which are runs of letters in lower case, under a naive Bayes
+  model learnt from all declared texts;
 - the declared markup language (``lang`` attribute or column), right with a given trust;
 - the address suffix (``.de``), by how often each declared language comes with it;
 - the host's prior: declared languages on the host, smoothed towards those of its parent
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmscope.llm.words import find_words, text_slices, word_hashes
+from crmscope.llm.words import Texts, find_words, text_slices, word_hashes
 
 FEATURES = 1 << 15
 HOST_WEIGHT = 20.0
@@ -30,6 +31,9 @@ DECLARED_TRUST = 0.9
 UNKNOWN_PRIOR = 1e-3
 MOST_EVIDENCE_WORDS = 200.0
 
+_LOWER_OR_SPACE = np.arange(256, dtype=np.uint8)
+_LOWER_OR_SPACE[:128] = [ord(chr(x).lower()) if chr(x).isalpha() else 32 for x in range(128)]
+
 
 def url_host(url: Column) -> Column:
     """Lower-case host of a URL without ``www.`` and port; null without one."""
@@ -37,10 +41,19 @@ def url_host(url: Column) -> Column:
     return F.when(host != "", host)
 
 
+def _plain(texts: Texts) -> Texts:
+    """The texts in lower case, with a space for each ASCII character that is no letter."""
+    data, before = _LOWER_OR_SPACE[texts.data], texts.data[:-1]
+    # In UTF-8 the capitals from À to Þ are C3 80 to C3 9E, each 20 below its small letter; C3 97 is the sign ×.
+    after = texts.data[1:]
+    data[1:][(before == 0xC3) & (after <= 0x9E) & (after != 0x97)] += 0x20
+    return Texts(texts.first_row, data, texts.offsets)
+
+
 def _features(column: pa.Array) -> Iterator[tuple]:
-    for texts in text_slices(column):
+    for texts in map(_plain, text_slices(column)):
         words = find_words(texts)
-        yield texts, words, (word_hashes(texts, words, lower=True) >> np.uint64(64 - 15)).astype(np.int64)
+        yield texts, words, (word_hashes(texts, words) >> np.uint64(64 - 15)).astype(np.int64)
 
 
 def _word_counts(languages: Sequence[str]):
@@ -91,10 +104,10 @@ def identify_languages(docs: DataFrame, languages: Sequence[str] = ("en", "de",
 
     ``host`` is an expression for the document's host or source; its last label is the address
     suffix, and all but its first label the parent domain. Returns the id column, ``key`` (a hash of the row's id
-    and text), ``n_words``, ``declared``, ``language``, ``probability`` and ``kept``: whether a known language
-    reaches ``least_probability``. ``language`` is null where the unknown language wins.
+    and text), ``n_words`` (runs of letters), ``declared``, ``language``, ``probability`` and ``kept``: whether a
+    known language reaches ``least_probability``. ``language`` is null where the unknown language wins.
 
-    A null or empty text has no words and is not kept, whatever it declares. A null or unlisted
+    A null text, or one without letters, has no words and is not kept, whatever it declares. A null or unlisted
     declared language and a null host give no evidence. Repeated rows count and are judged one by one.
     """
     spark, k = docs.sparkSession, len(languages)

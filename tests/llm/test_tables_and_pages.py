@@ -82,12 +82,13 @@ def test_quality_and_language_keep_clean_texts(documents):
         return "\n".join(" ".join(random.Random(9 * i + k).sample(words, len(words))) for k in range(4))
     rows = [(i, text(GERMAN if i % 2 else ENGLISH, i), "de" if i % 2 else "en", f"h{i % 3}.example.de") for i in range(80)]
     rows += [(100, None, "en", None), (101, "", None, "x"), (102, "#$% &&& ** " * 60, "en", "x"), (103, text(GERMAN, 7), None, None)]
+    rows += [(104, text(GERMAN, 9).upper().replace(" ", "!! "), None, None), (105, "12 + 30 = 42!", "en", None)]
     table = documents(rows)
     rated = {r.doc_id: r for r in rate_texts(table).collect()}
     assert all(rated[i].kept for i in range(80)) and not any(rated[i].kept for i in (100, 101, 102))
     named = {r.doc_id: r for r in identify_languages(table, host=F.col("source")).collect()}
     assert all(named[i].language == ("de" if i % 2 else "en") and named[i].kept for i in range(80))
-    assert named[103].language == "de" and not named[100].kept and not named[101].kept
+    assert named[103].language == named[104].language == "de" and not any(named[i].kept for i in (100, 101, 105))
     assert rate_texts(documents([])).count() == identify_languages(documents([])).count() == 0
 
 
