@@ -119,8 +119,9 @@ def _branching_edges(length: int):
 def repeated_spans(rows: DataFrame, text_col: str, length: int) -> DataFrame:
     """``key``, ``spans`` (start and number of repeated windows) for rows of ``key``, ``doc``."""
     texts = rows.select("key", F.col("doc")[text_col].alias("text"))
-    anchors = (texts.mapInArrow(_anchors(length), "anchor long").groupBy("anchor").count()
-               .where("count > 1").select("anchor"))
+    # Stored, so that the join below has no aggregate in its tasks: Spark can then split a very common anchor.
+    anchors = stored(texts.mapInArrow(_anchors(length), "anchor long").groupBy("anchor").count()
+                     .where("count > 1").select("anchor"), "shared-anchors")
     shared = stored(texts.mapInArrow(_paths(length), "anchor long, path long, key long, start int, edges int")
                     .join(anchors, "anchor", "left_semi"), "shared-paths")
     paths = stored(shared.groupBy("anchor", "path").agg(
