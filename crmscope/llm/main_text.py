@@ -25,16 +25,22 @@ LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", r
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small "
                    "span strike strong sub sup time tt u var".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style textarea title noscript template iframe svg object select button".split())
+# Elements whose content is not markup.
+RAW = frozenset("script style textarea title iframe".split())
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*\Z""")
+# Elements within a line that hold no text of it.
+OBJECTS = frozenset("noscript template svg object select button".split())
 # Elements that are never part of an article, and words that mark such elements in class, id or role.
-ASIDE = frozenset("nav footer aside form menu dialog head".split())
+ASIDE = frozenset("nav footer aside form menu dialog".split())
 ASIDE_LABELS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent "
                          "disqus footer header masthead menu nav navbar navigation newsletter notice popup promo related reply "
                          "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-CLOSES_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p "
-                             "pre section table ul".split())
-SAME_CLOSES = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"),
-               "option": ("select",)}
+CLOSES_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form "
+                             "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split())
+# Start tags that end an open element of the first names, unless one of the second names lies between.
+SIBLINGS = {name: (names, within) for names, within in (
+    (("li",), ("ul", "ol", "menu")), (("dt", "dd"), ("dl",)), (("option",), ("select",)), (("td", "th"), ("tr", "table")),
+    (("tr",), ("table",)), (("thead", "tbody", "tfoot"), ("table",))) for name in names}
 
 
 class Node:
@@ -57,14 +63,16 @@ def _is_aside(name: str, attributes: str, inside_article: bool) -> bool:
 
 
 def parse_page(page: str) -> Node:
-    """The page's block elements without menus, notices, forms, scripts and the like."""
+    """The page's block elements without menus, notices, forms, scripts and the like.
+
+    What is left out is parsed like the rest, so that it ends where a browser ends it, but its parent does not list it.
+    """
     root = node = Node("body", None)
-    links = skipped = 0
-    skip_name, at = "", 0
+    links = at = 0
     while True:
         tag = TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
-        if text and not skipped:
+        if text:
             text = html.unescape(text)
             node.parts.append(text)
             n = len(text) - text.count(" ")
@@ -78,21 +86,16 @@ def parse_page(page: str) -> Node:
         if name is None:
             continue
         name = name.lower()
-        if skipped:
-            if name == skip_name:
-                skipped += -1 if end else 1
-            continue
         if name in RAW and not end:
-            close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
+            if not SELF_CLOSED.search(attributes):
+                close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+                at = close.end() if close else len(page)
         elif name == "a":
             links = 0 if end else 1
             node.link_tags += not end
-        elif name in INLINE:
+        elif name in INLINE or name in ("html", "head", "body"):
             continue
-        elif name in EMPTY:
-            node.parts.append(" ")
-        elif end:
+        elif end and name not in EMPTY:
             up = node
             while up and up.name != name:
                 up = up.parent
@@ -101,20 +104,21 @@ def parse_page(page: str) -> Node:
         else:
             if name in CLOSES_PARAGRAPH and node.name == "p" and node.parent:
                 node, links = node.parent, 0
-            if name in SAME_CLOSES:
+            if name in EMPTY:
+                node.parts.append(" ")
+                continue
+            if name in SIBLINGS:
+                names, within = SIBLINGS[name]
                 up = node
-                while up.parent and up.name != name and up.name not in SAME_CLOSES[name]:
+                while up.parent and up.name not in names and up.name not in within:
                     up = up.parent
-                if up.name == name:
+                if up.name in names:
                     node, links = up.parent, 0
-            if name in ("html", "body"):
-                continue
-            if _is_aside(name, attributes, _within(node, "article") is not None):
-                skipped, skip_name = 1, name
-                continue
             child = Node(name, node)
-            node.parts.append(child)
-            node = child
+            if name not in OBJECTS:
+                node.parts.append(" " if _is_aside(name, attributes, _within(node, "article") is not None) else child)
+            if not SELF_CLOSED.search(attributes):
+                node = child
 
 
 def _within(node: Node | None, *names: str) -> Node | None:

@@ -63,6 +63,21 @@ def test_main_text_leaves_menus_and_comments(spark):
     assert [(r.page.page_id, r.text) for r in extract_main_text(pages).orderBy("page.page_id").collect()] == [(1, ""), (2, "x")]
 
 
+def test_main_text_goes_on_after_open_and_self_closed_elements():
+    pages = {
+        "<div><p class='notice'>Note<p>First text<p>Second text</div><p>Third text": "First text\nSecond text\nThird text",
+        "<article><ul><li class=ad>Buy<li>First text</ul><p>Second text</article>": "First text\nSecond text",
+        "<article><dl><dt class=ad>Buy<dd>First text</dl><p>Second text</article>": "First text\nSecond text",
+        "<article><div><p class=promo>Buy</div><p>Text</article>": "Text",
+        "<article><p class=notice>Note<hr>Text</article>": "Text",
+        "<article><p>A<svg/>B <iframe src='x' /><script src=\"y\"/>C<div class=ad /><p>D</article>": "AB C\nD",
+        "<article><div><button>Send</div><p>Text <svg><g><path d='M0'/><svg></svg>x</g></svg>goes on</article>": "Text goes on",
+        "<article>Text<script src=/a/>var a = 1;</script> goes on</article>": "Text goes on",
+        "<head><meta charset=utf-8><p>Text": "Text",
+    }
+    assert {page: main_text(page) for page in pages} == pages
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     r = np.random.RandomState(4)
     base = r.normal(size=(120, 6)).round(3)
