@@ -4,6 +4,9 @@ Every block element of a page gets a density: its characters per block tag, adju
 share of characters and tags that belong to links. The subtree whose children have the largest
 sum of densities holds the main text. The lowest density on the way from it to the body is the
 threshold for other subtrees that belong to the same text.
+
+Menus and footers are left out by their element. A class, id or role such as ``sidebar`` only leaves out
+elements beside the article or small parts of it, never the article or what holds most of the text.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/a-zA-Z][^>]*+(?:>|\Z)""", re.S)
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Elements that run on within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rp rt s samp small "
@@ -30,10 +33,12 @@ RAW = frozenset("script style textarea title iframe".split())
 SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\s*\Z""")
 # Elements within a line that hold no text of it.
 OBJECTS = frozenset("noscript template svg object select button".split())
-# Elements that are never part of an article, and words that mark such elements in class, id or role.
-ASIDE = frozenset("nav footer aside form menu dialog".split())
+# Elements that are never part of an article; elements that rarely are, and names in class, id or role that mark such elements.
+ASIDE = frozenset("nav footer aside menu".split())
+MAYBE_ASIDE = frozenset("form dialog".split())
+HEADER_LABELS = frozenset("header masthead".split())
 ASIDE_LABELS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent "
-                         "disqus footer header masthead menu nav navbar navigation newsletter notice popup promo related reply "
+                         "disqus footer menu nav navbar navigation newsletter notice popup promo related reply "
                          "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form "
                              "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split())
@@ -46,26 +51,30 @@ SIBLINGS = {name: (names, within) for names, within in (
 class Node:
     """A block element: its own runs of text and its children in page order, and counts of its subtree."""
 
-    __slots__ = ("name", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("name", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total", "maybe_aside", "size")
 
     def __init__(self, name: str, parent: "Node | None"):
         self.name, self.parent, self.parts = name, parent, []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.density, self.total = 1, 0.0, 0.0
+        self.maybe_aside, self.size = False, 0
 
 
-def _is_aside(name: str, attributes: str, inside_article: bool) -> bool:
-    if name in ASIDE or name == "header" and not inside_article:
+def _maybe_aside(name: str, attributes: str, parent: Node) -> bool:
+    """Whether the element's name or a whole name in its class, id or role speaks against its text."""
+    if name in MAYBE_ASIDE:
+        return True
+    labels = {x for value in LABEL.findall(attributes) for x in value.strip("\"'").lower().split()}
+    if not ASIDE_LABELS.isdisjoint(labels):
         return True
-    if not attributes:
-        return False
-    return any(not ASIDE_LABELS.isdisjoint(re.split(r"[^a-z]+", value.lower())) for value in LABEL.findall(attributes))
+    # The header of an article holds its headline.
+    return (name == "header" or not HEADER_LABELS.isdisjoint(labels)) and _within(parent, "article", "main") is None
 
 
 def parse_page(page: str) -> Node:
     """The page's block elements without menus, notices, forms, scripts and the like.
 
-    What is left out is parsed like the rest, so that it ends where a browser ends it, but its parent does not list it.
+    What is left out is parsed like the rest, so that it ends where a browser ends it, and its parent does not list it.
     """
     root = node = Node("body", None)
     links = at = 0
@@ -80,6 +89,7 @@ def parse_page(page: str) -> Node:
             if links:
                 node.link_chars += n
         if not tag:
+            _leave_out_asides(root)
             return root
         at = tag.end()
         end, name, attributes = tag.groups()
@@ -116,7 +126,8 @@ def parse_page(page: str) -> Node:
                     node, links = up.parent, 0
             child = Node(name, node)
             if name not in OBJECTS:
-                node.parts.append(" " if _is_aside(name, attributes, _within(node, "article") is not None) else child)
+                node.parts.append(" " if name in ASIDE else child)
+                child.maybe_aside = _maybe_aside(name, attributes, node)
             if not SELF_CLOSED.search(attributes):
                 node = child
 
@@ -136,6 +147,29 @@ def _walk(root: Node) -> list[Node]:
     return nodes
 
 
+def _leave_out_asides(root: Node) -> None:
+    """Take out the possible asides, but none that holds the article or most of its text."""
+    nodes = _walk(root)
+    if not any(x.maybe_aside for x in nodes):
+        return
+    for node in reversed(nodes):
+        node.size += node.chars
+        if node.parent:
+            node.parent.size += node.size
+    articles = [x for x in nodes if x.name == "article"] or [x for x in nodes if x.name == "main"]
+    article = max(articles, key=lambda x: x.size, default=root)
+    # A teaser is no article of the page.
+    if 10 * article.size < root.size:
+        article = root
+    kept, up = set(), article
+    while up:
+        kept.add(up)
+        up = up.parent
+    kept.update(x for x in _walk(article) if 2 * x.size > article.size)
+    for node in nodes:
+        node.parts = [" " if isinstance(x, Node) and x.maybe_aside and x not in kept else x for x in node.parts]
+
+
 def find_main(root: Node) -> list[Node]:
     """The subtrees that hold the main text, in page order."""
     nodes = _walk(root)

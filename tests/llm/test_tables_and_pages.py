@@ -63,6 +63,20 @@ def test_main_text_leaves_menus_and_comments(spark):
     assert [(r.page.page_id, r.text) for r in extract_main_text(pages).orderBy("page.page_id").collect()] == [(1, ""), (2, "x")]
 
 
+def test_main_text_keeps_labelled_articles():
+    text = "A long sentence of the article that goes on and on."
+    p = f"<p>{text}</p>" * 3
+    want = "\n".join([text] * 3)
+    extra = "<div class='sidebar'><p>Other things to read</p></div><div id=comments><article class=comment>Nice!</article></div>"
+    for shape in ("<div class='content has-sidebar'>{}</div>", "<article class='post has-comments'>{}</article>", "<article class=social>{}</article>",
+                  "<main id=widget>{}</main>", "<div class=widget><article>{}</article></div>", "<div class=widget>{}</div>",
+                  "<article><div class=popup>{}</div></article>", "<form id=page><div>{}</div></form>", "<div data-role=footer>{}</div>"):
+        assert main_text(shape.format(p) + extra) == want, shape
+        assert main_text(shape.format(p + "<div class='big ad'>Buy</div>") + extra) == want, shape
+    for header in ("<header class='entry-header'>", "<header class=header>", "<header>"):
+        assert main_text(f"<header>Site</header><article>{header}<h1>Headline</h1></header>{p}</article>") == "Headline\n" + want
+
+
 def test_main_text_goes_on_after_open_and_self_closed_elements():
     pages = {
         "<div><p class='notice'>Note<p>First text<p>Second text</div><p>Third text": "First text\nSecond text\nThird text",
