@@ -2,8 +2,9 @@
 
 A payload is handled as a table of chunks: record identifier, chunk number, bytes. On the way
 out, an oversized payload becomes one WARC segment per chunk (a response and its continuation
-records). On the way in, archives are unpacked as a stream that yields one row per chunk and
-carries the payload's digest and length along, so no step needs a whole record in memory.
+records). On the way in, Spark unpacks archives line by line; they are parsed as a stream that yields
+one row per chunk and carries the payload's digest and length along. So reading needs memory for some
+lines and chunks, not for a record or file. Writing holds one page at a time, as its table does.
 
 Equal payloads are stored once. The record with the smallest page id holds the payload,
 the others are revisit records that refer to it.
@@ -12,9 +13,7 @@ the others are revisit records that refer to it.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
-import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -71,12 +70,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
 
     revisit = F.col("revisit").isNotNull()
     chunks = F.greatest(F.lit(1), F.ceil(F.length("html") / CHUNK_CHARS)).cast("int")
-    numbers = F.when(revisit, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), chunks - 1))
-    rows = rows.withColumn("n_chunks", F.when(revisit, F.lit(1)).otherwise(chunks)).withColumn("no", F.explode(numbers))
+    # Pages are cut before they become rows, so that no chunk's row carries the whole page.
+    parts = F.when(revisit, F.array(F.lit(""))).when(chunks == 1, F.array("html")).otherwise(
+        F.transform(F.sequence(F.lit(0), chunks - 1), lambda i: F.substring(F.col("html"), i * CHUNK_CHARS + 1, F.lit(CHUNK_CHARS))))
+    rows = rows.withColumn("n_chunks", F.when(revisit, F.lit(1)).otherwise(chunks)) \
+        .select("page_id", "url", "digest", "bytes", "first_id", "revisit", "n_chunks", F.posexplode(parts).alias("no", "part"))
     first_chunk, split = F.col("no") == 0, F.col("n_chunks") > 1
-    part = F.when(F.col("n_chunks") == 1, F.col("html")).otherwise(
-        F.substring(F.col("html"), F.col("no") * CHUNK_CHARS + 1, F.lit(CHUNK_CHARS)))
-    block = F.when(revisit, F.lit("")).when(first_chunk, F.concat(F.lit(HTTP_HEAD), part)).otherwise(part)
+    block = F.when(first_chunk & ~revisit, F.concat(F.lit(HTTP_HEAD), F.col("part"))).otherwise(F.col("part"))
     own = _record_id(F.col("page_id"), F.col("digest"))
     kind = F.when(revisit, "revisit").when(first_chunk, "response").otherwise("continuation")
     head = F.concat(
@@ -98,7 +98,29 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
-def _chunks(archive: io.BufferedIOBase, payloads: bool) -> Iterator[tuple]:
+class _Lines:
+    """Lines of archives as one stream of bytes. Archives that follow each other are an archive, too."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self.lines = (line.as_py() + b"\n" for batch in batches for line in batch.column(0))
+        self.rest = b""
+
+    def readline(self) -> bytes:
+        line, self.rest = self.rest or next(self.lines, b""), b""
+        return line
+
+    def read(self, size: int) -> bytes:
+        parts, held = [], 0
+        while held < size and (line := self.readline()):
+            parts.append(line)
+            held += len(line)
+        if held > size:
+            cut = len(parts[-1]) - (held - size)
+            parts[-1], self.rest = parts[-1][:cut], parts[-1][cut:]
+        return b"".join(parts)
+
+
+def _chunks(archive: _Lines, payloads: bool) -> Iterator[tuple]:
     """One tuple per payload chunk of an archive, in the order of ``ROW_TYPE``."""
     digest, size, chunk, page = hashlib.sha1(), 0, 0, {}
     while line := archive.readline():
@@ -147,18 +169,15 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
         def batch_of(rows):
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
-        for batch in batches:
-            for content in batch.column(0):
+        rows, held = [], 0
+        for row in _chunks(_Lines(batches), payloads):
+            rows.append(row)
+            held += len(row[6] or b"")
+            if len(rows) == 10_000 or held > 8 * READ_BYTES:
+                yield batch_of(rows)
                 rows, held = [], 0
-                with gzip.GzipFile(fileobj=io.BytesIO(memoryview(content.as_buffer()))) as archive:
-                    for row in _chunks(archive, payloads):
-                        rows.append(row)
-                        held += len(row[6] or b"")
-                        if len(rows) == 10_000 or held > 8 * READ_BYTES:
-                            yield batch_of(rows)
-                            rows, held = [], 0
-                if rows:
-                    yield batch_of(rows)
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
-    return files.select("content").mapInArrow(run, ROW_TYPE)
+        if rows:
+            yield batch_of(rows)
+
+    lines = spark.read.option("pathGlobFilter", "*.gz").option("lineSep", "\n").text(path)
+    return lines.select(F.col("value").cast("binary")).mapInArrow(run, ROW_TYPE)

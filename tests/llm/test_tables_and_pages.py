@@ -51,6 +51,17 @@ def test_archives_round_trip_in_chunks(spark, tmp_path, monkeypatch):
     assert max(r.chunk_no for r in chunks) == 3
 
 
+def test_archives_are_read_without_whole_files_in_memory(spark, tmp_path):
+    pages = [(i, "u", "".join(random.Random(i).choices("abc\r\né", k=5000))) for i in range(20)]
+    web_archive.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "w"))
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    try:
+        found = web_archive.read_archives(spark, str(tmp_path / "w")).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert {int(r.page_id): bytes(r.payload).decode() for r in found} == {i: html for i, _, html in pages}
+
+
 def test_main_text_leaves_menus_and_comments(spark):
     text = "A long sentence of the article that goes on and on, with <b>bold &amp; <a href='/x'>linked</a></b> words.  "
     body = f"<h1>Title</h1><p>{text}<p>{text}\n next</p>"
