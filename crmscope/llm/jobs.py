@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crmscope.llm.benchmark_overlap import find_benchmark_passages
 from crmscope.llm.byte_bpe import decode_tokens, encode_texts, load_ranks
+from crmscope.llm.dataset_manifest import as_text, dataset_manifest, fold, proof_text, row_digest
 from crmscope.llm.language_model import score_texts
 from crmscope.llm.main_text import extract_main_text
 from crmscope.llm.near_duplicates import link_near_duplicates
 from crmscope.llm.nearest_vectors import nearest_vectors as find_nearest
 from crmscope.llm.repeated_passages import remove_repeated_passages
+from crmscope.llm.source_divergence import source_divergence as find_divergences
 from crmscope.llm.source_mixing import mix_sources
 from crmscope.llm.text_language import identify_languages
 from crmscope.llm.text_quality import rate_texts
@@ -91,3 +94,30 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(read_table(spark, data_dir, "pages", ["page_id", "url", "html"]), path)
     return read_archives(spark, path, payloads=False).where("last").select(
         F.col("page_id").cast("bigint"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("bigint"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in a passage of ten words from a benchmark, and from which items."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]), length=10)
+    hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda n, run: n + run.end - run.start)
+    return found.select("doc.doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def dataset_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for each document, tried on a copy of the table in which every seventh row by hash has changed."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = read_table(spark, data_dir, "documents", fields)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0,
+                     row_digest(*[F.col("n_chars") + 1 if f == "n_chars" else f for f in fields]))
+    proofs = dataset_manifest(docs, fields, keep=[changed.alias("changed")])
+    proofs = proofs.withColumn("folded", fold(F.coalesce("row.changed", "leaf"), F.col("path")))
+    return proofs.select("row.doc_id", *[as_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
+                         F.sha2(proof_text(F.col("path")), 256).alias("proof_sha256"), as_text(F.col("folded")).alias("folded_root"),
+                         (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wording of each source differs from the other sources of its language, and its telling terms."""
+    return find_divergences(read_table(spark, data_dir, "documents", ["lang", "source", "text"]))

@@ -19,6 +19,8 @@ SLICE_BYTES = 2 << 20
 
 _IS_SEPARATOR = np.zeros(256, bool)
 _IS_SEPARATOR[list(SEPARATORS)] = True
+NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+NOT_LETTER_OR_DIGIT = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BYTE_VALUES = np.random.RandomState(20240229).randint(1, 2**63 - 1, 256).astype(np.uint64) | np.uint64(1)
 _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[65:91] = _BYTE_VALUES[97:123]
@@ -69,12 +71,13 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
         row = stop
 
 
-def find_words(texts: Texts) -> Words:
+def find_words(texts: Texts, separators: np.ndarray = _IS_SEPARATOR) -> Words:
+    """The runs of bytes that ``separators`` (one flag for each byte value, ASCII only) leaves between them."""
     data, offsets = texts.data, texts.offsets
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(len(offsets), np.int64))
-    gap = _IS_SEPARATOR[data]
+    gap = separators[data]
     first, last = ~gap, ~gap
     first[1:] &= gap[:-1]
     last[:-1] &= gap[1:]
