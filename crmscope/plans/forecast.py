@@ -8,11 +8,14 @@ distributed aggregate; the models train on those totals with MLlib.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crmscope.functions.columns import label_well_formed
 from crmscope.operators.metrics import regression_metrics
 from crmscope.plans import revenue as rv
 from crmscope.plans.transactions import customer_quarter_lag_frame
@@ -144,3 +147,72 @@ def next_quarter_forecast(spark: SparkSession, data_dir: str, holdout_quarters:
     return rf.transform(latest).select(
         "customer_id", F.lit(target // 4).cast("int").alias("year"), F.lit(target % 4 + 1).cast("int").alias("quarter"),
         F.col("prediction").alias("predicted_revenue_usd"))
+
+
+BACKTEST_FEATURES = ["quarter", "lag1_usd", "lag4_usd", "prev4_mean_usd"]
+BACKTEST_MODELS = {
+    "gbr": lambda: GBTRegressor(labelCol="revenue_usd", maxIter=100, maxDepth=3, stepSize=0.1, lossType="squared", seed=42),
+    "forest": lambda: RandomForestRegressor(labelCol="revenue_usd", numTrees=100, seed=42),
+}
+
+
+def quarter_history(series: DataFrame) -> DataFrame:
+    """Quarter totals with the revenue one and four quarters before and the mean of the four before.
+
+    A figure is null where one of its quarters is absent. One row per quarter, so the window is a few rows.
+    """
+    numbered = series.withColumn("number", F.col("year") * 4 + F.col("quarter"))
+
+    def before(first: int, last: int):
+        return Window.orderBy("number").rangeBetween(-first, -last)
+    complete = F.count("revenue_usd").over(before(4, 1)) == 4
+    return numbered.select(
+        "number", "year", "quarter", "revenue_usd", F.sum("revenue_usd").over(before(1, 1)).alias("lag1_usd"),
+        F.sum("revenue_usd").over(before(4, 4)).alias("lag4_usd"),
+        F.when(complete, F.avg("revenue_usd").over(before(4, 1))).alias("prev4_mean_usd"))
+
+
+def rolling_origin(history: DataFrame, years, parallel: int = 4) -> DataFrame:
+    """Every quarter of ``years`` predicted by models fitted anew on the quarters before it, and on no other.
+
+    A quarter whose own features or training quarters are missing gets no prediction. The fits are
+    independent Spark jobs and run side by side.
+    """
+    spark = history.sparkSession
+    known = history.na.drop(subset=[*BACKTEST_FEATURES, "revenue_usd"])
+    rows = _features(known, BACKTEST_FEATURES).select("number", "revenue_usd", "features").coalesce(1).cache()
+    tested = [r.number for r in history.where(F.col("year").isin(list(years))).select("number").collect()]
+    numbers = {r.number for r in rows.select("number").collect()}
+
+    def predict_one(task):
+        number, name = task
+        if number not in numbers or min(numbers) >= number:
+            return number, name, None
+        model = BACKTEST_MODELS[name]().fit(rows.where(F.col("number") < number))
+        return number, name, float(model.transform(rows.where(F.col("number") == number)).first().prediction)
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        found = list(pool.map(predict_one, [(n, name) for n in tested for name in BACKTEST_MODELS]))
+    rows.unpersist()
+    predicted = spark.createDataFrame(found, "number int, model string, value double")
+    return predicted.groupBy("number").pivot("model", list(BACKTEST_MODELS)).agg(F.first("value"))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, years=(2023, 2024), out_dir: str | None = None) -> DataFrame:
+    """Each quarter of ``years`` beside last year's value and two predictions made from earlier quarters only.
+
+    Writes the rows, and the mean absolute error of both models and of last year's value.
+    """
+    root = output_path(spark, "forecast", dataset_tag(data_dir), out_dir=out_dir)
+    series = rv.quarter_revenue(spark, data_dir).where(label_well_formed())
+    history = spark.read.parquet(sinks.write_table(quarter_history(series), f"{root}/quarter_history", partitions=1))
+    tested = history.join(rolling_origin(history, years), "number").select(
+        "year", "quarter", F.col("revenue_usd").alias("actual_usd"), F.col("lag4_usd").alias("last_year_usd"),
+        F.col("gbr").alias("predicted_gbr"), F.col("forest").alias("predicted_forest"))
+    out = spark.read.parquet(sinks.write_table(tested, f"{root}/backtest", partitions=1))
+    errors = out.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("forecast"), F.abs(F.col(c) - F.col("actual_usd")).alias("error"))
+        for c in ("predicted_gbr", "predicted_forest", "last_year_usd")])).alias("e")).groupBy("e.forecast").agg(
+        F.count("e.error").alias("quarters"), F.avg("e.error").alias("mean_absolute_error"))
+    sinks.write_table(errors, f"{root}/backtest_errors", partitions=1)
+    return out.orderBy("year", "quarter")

@@ -33,6 +33,8 @@ SCALED_COLUMNS = ["lifetime_revenue_usd", "acv_usd", "daily_active_users", "mont
                   "feature_adoption_pct", "support_tickets", "csat_score", "nps_score", "renewal_probability"]
 PROFILE_COLUMNS = ["lifetime_revenue_usd", "acv_usd", "daily_active_users", "feature_adoption_pct",
                    "support_tickets", "csat_score", "nps_score", "renewal_probability", "churn"]
+REPORT_MEASURES = ["engagement_score", "revenue_level", "churn_risk_score", "support_dependency"]
+REPORT_COLUMNS = ["daily_active_users", "feature_adoption_pct", "lifetime_revenue_usd", "renewal_probability", "support_tickets"]
 # The three standardized coordinates of the stand-in clustering and density clusters.
 POINT_COORDS = ["feature_adoption_pct", "renewal_probability", "csat_score"]
 MEASURE_INPUTS = ["daily_active_users", "monthly_active_users", "sessions_per_user_day",
@@ -279,6 +281,36 @@ def segment_hierarchy_ward(spark: SparkSession, data_dir: str, max_leaves: int =
     return spark.createDataFrame(merges, schema)
 
 
+def segment_hierarchy_groups(spark: SparkSession, data_dir: str, branches: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Each customer's leaf in the Ward hierarchy and its branch when the tree is cut into ``branches``.
+
+    The merge table, whose leaf numbers the rows carry, is written to ``segments/hierarchy_merges``.
+    """
+    table = segment_hierarchy_ward(spark, data_dir, out_dir=out_dir)
+    sinks.write_table(table, output_path(spark, "segments", "hierarchy_merges", out_dir=out_dir), partitions=1)
+    merges = [tuple(r) for r in table.orderBy("step").collect()]
+    leaves = spark.read.parquet(output_path(spark, "segments", "hierarchy_leaves", out_dir=out_dir))
+    branch = F.array(*[F.lit(b) for b in cl.cut_tree(merges, len(merges) + 1, branches)])
+    return leaves.select("customer_id", F.col("leaf_id").cast("int").alias("leaf"), branch[F.col("leaf_id")].cast("int").alias("branch"))
+
+
+def segment_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each fitted k-means segment: customers, revenue and its share, mean measures, and the validity
+    indices of the whole clustering on the features it was fitted on."""
+    labels = segment_kmeans(spark, data_dir, out_dir=out_dir)
+    matrix = spark.read.parquet(output_path(spark, "segments", "feature_matrix", out_dir=out_dir))
+    coords = [c for c in matrix.columns if c != "customer_id"]
+    fitted = matrix.join(labels, "customer_id")
+    spread = cl.davies_bouldin(fitted, coords, "cluster").first().davies_bouldin
+    density = cl.calinski_harabasz(fitted, coords, "cluster").first().calinski_harabasz
+    measures = segment_engagement_measures(spark, data_dir).select("customer_id", *REPORT_MEASURES)
+    means = labels.join(measures, "customer_id", "left").join(current(spark, data_dir, REPORT_COLUMNS), "customer_id", "left") \
+        .groupBy("cluster").agg(*[F.avg(c).alias(c) for c in (*REPORT_MEASURES, *REPORT_COLUMNS)])
+    return group_revenue(labels, customer_total_revenue(spark, data_dir), "cluster").join(means, "cluster").select(
+        "cluster", "customers", "revenue_usd", "revenue_share", *REPORT_MEASURES, *REPORT_COLUMNS,
+        F.lit(spread).cast("double").alias("davies_bouldin"), F.lit(density).cast("double").alias("calinski_harabasz")).orderBy("cluster")
+
+
 def segment_validity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """How well the fitted clusters separate, for each k of the sweep: inertia, silhouette,
     Davies-Bouldin (lower is better) and Calinski-Harabasz (higher is better)."""

@@ -27,8 +27,10 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None,
 
 
 def write_csv(df: DataFrame, path: str, partitions: int | None = None) -> str:
-    """CSV with a header row; every field is quoted so text with commas or quotes survives."""
+    """CSV with a header row that loses nothing: every field is quoted, text keeps its spaces, and
+    timestamps have microseconds and their offset."""
     out = df.coalesce(partitions) if partitions else df
-    (out.write.mode("overwrite").option("header", True).option("quoteAll", True)
-     .option("escape", '"').csv(path))
+    (out.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
     return path

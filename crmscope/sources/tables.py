@@ -13,6 +13,34 @@ DIMENSIONS = ("dim_geography", "dim_industry", "dim_product")
 FACTS = ("fact_customers", "fact_transactions", "fact_engagement_events",
          "fact_usage_monthly", "crm_export_lines")
 
+# Columns of the seven data sets as they are delivered in CSV files.
+DATASETS = {
+    "dim_geography": "geo_id bigint, country string, region string, sub_region string, currency string, market_size_musd double",
+    "dim_industry": "industry_id bigint, industry_name string, sector string, regulatory_risk string",
+    "dim_product": "product_id bigint, product_name string, product_family string, billing_model string, "
+                   "list_price_usd double, launched_at timestamp",
+    "fact_customers": "customer_id bigint, account_name string, geo_id bigint, industry_id bigint, product_id bigint, "
+                      "account_tier string, contract_type string, legal_entity_type string, hq_vs_billing string, "
+                      "csm_assigned string, onboarding_completed string, qbr_completed_last_6m string, health_score string, "
+                      "price_sensitivity string, customer_since timestamp, tenure_months double, last_invoice_amount_usd double, "
+                      "lifetime_revenue_usd double, add_on_revenue_usd double, next_quarter_revenue_usd double, "
+                      "acv_local double, acv_usd double, subscription_value_local double, daily_active_users double, "
+                      "monthly_active_users double, feature_adoption_pct double, sessions_per_user_day double, "
+                      "avg_session_minutes double, integrations_count double, custom_reports_count double, "
+                      "automations_active double, api_calls_monthly double, mobile_users_pct double, support_tickets double, "
+                      "csat_score double, nps_score double, renewal_probability double, renewal_risk_flag int, churn int, "
+                      "updated_at timestamp",
+    "fact_transactions": "transaction_id bigint, customer_id bigint, product_id bigint, transaction_date timestamp, "
+                         "fiscal_quarter string, transaction_amount_local double, currency string, fx_rate_to_usd double, "
+                         "discount_pct double, quantity bigint, unit_price double, sales_channel string, payment_status string, "
+                         "invoice_note string, ingested_at timestamp",
+    "fact_engagement_events": "event_id bigint, customer_id bigint, user_ref string, session_ref string, event_ts timestamp, "
+                              "event_type string, channel string, duration_sec double, properties string, ingested_at timestamp",
+    "fact_usage_monthly": "customer_id bigint, usage_month date, daily_active_users double, monthly_active_users double, "
+                          "sessions double, feature_adoption_pct double, api_calls bigint, support_tickets bigint, "
+                          "storage_gb double, reported_at timestamp",
+}
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """``<name>.parquet`` in the data folder if it exists, else ``<name>``."""

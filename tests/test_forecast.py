@@ -48,3 +48,32 @@ def test_next_quarter_forecast(spark, sf01, tmp_path):
     assert len(rows) == int(ids.n[0])
     assert len({(r.year, r.quarter) for r in rows}) == 1
     assert all(r.predicted_revenue_usd == r.predicted_revenue_usd for r in rows)
+
+
+def test_backtest_uses_earlier_quarters_only(spark, sf01, tmp_path, monkeypatch):
+    monkeypatch.setattr(fc, "BACKTEST_MODELS", {
+        "gbr": lambda: fc.GBTRegressor(labelCol="revenue_usd", maxIter=5, maxDepth=3, stepSize=0.1, seed=42),
+        "forest": lambda: fc.RandomForestRegressor(labelCol="revenue_usd", numTrees=20, seed=42)})
+    series = run_sql(sf01, rv.QUARTER_REVENUE_SQL)
+    by = {(int(r.year), int(r.quarter)): r.revenue_usd for r in series.itertuples() if r.year == r.year}
+    out = fc.forecast_backtest(spark, sf01, years=(2024,), out_dir=str(tmp_path)).collect()
+    assert [(r.year, r.quarter) for r in out] == [(2024, q) for q in (1, 2, 3, 4)]
+    for r in out:
+        assert r.actual_usd == pytest.approx(by[2024, r.quarter]) and r.last_year_usd == pytest.approx(by[2023, r.quarter])
+        earlier = [v for k, v in by.items() if k < (r.year, r.quarter)]
+        assert min(earlier) <= r.predicted_forest <= max(earlier)
+    history = spark.read.parquet(next(str(p) for p in tmp_path.glob("forecast/*/quarter_history")))
+    # a made-up change of one quarter's revenue
+    changed = history.withColumn("revenue_usd", F.when(F.col("number") == 2024 * 4 + 2, 1e12).otherwise(F.col("revenue_usd")))
+    again = {r.number: (r.gbr, r.forest) for r in fc.rolling_origin(fc.quarter_history(changed.select("year", "quarter", "revenue_usd")), (2024,)).collect()}
+    for r in out[:2]:
+        assert again[r.year * 4 + r.quarter] == (r.predicted_gbr, r.predicted_forest)
+    assert again[2024 * 4 + 4] != (out[3].predicted_gbr, out[3].predicted_forest)
+
+
+def test_quarter_history_keeps_gaps(spark):
+    rows = [(2020, 1, 1.0), (2020, 2, 2.0), (2020, 3, 3.0), (2020, 4, 4.0), (2021, 1, 5.0), (2021, 3, 7.0)]
+    found = {r.number - 8080: (r.lag1_usd, r.lag4_usd, r.prev4_mean_usd) for r in
+             fc.quarter_history(spark.createDataFrame(rows, "year int, quarter int, revenue_usd double")).collect()}
+    assert found == {1: (None, None, None), 2: (1.0, None, None), 3: (2.0, None, None), 4: (3.0, None, None),
+                     5: (4.0, 1.0, 2.5), 7: (None, 3.0, None)}

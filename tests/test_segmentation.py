@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeansModel
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crmscope.operators import clustering as cl
 from crmscope.plans import segmentation as sg
+from crmscope.plans.revenue import CUSTOMER_TOTAL_REVENUE_SQL
 from tests.oracle import assert_same, run_sql
 
 CASES = [
@@ -137,3 +140,43 @@ def test_segment_profile_covers_all_customers(spark, sf001, tmp_path):
     revenue = customer_total_revenue(spark, sf001).join(members, "customer_id").toPandas().groupby("cluster").revenue_usd.sum()
     assert np.allclose(rows.set_index("cluster").revenue_usd, revenue) and abs(rows.revenue_share.sum() - 1) < 1e-9
     assert rows.lifetime_revenue_usd.is_monotonic_increasing
+
+
+def test_cut_tree():
+    merges = [(1, 0, 1, 1.0, 2.0), (2, 2, 3, 1.5, 2.0), (3, 5, 6, 4.0, 4.0), (4, 4, 7, 9.0, 5.0)]
+    assert cl.cut_tree(merges, 5, 1) == [0, 0, 0, 0, 0]
+    assert cl.cut_tree(merges, 5, 2) == [0, 0, 0, 0, 1]
+    assert cl.cut_tree(merges, 5, 3) == [0, 0, 1, 1, 2]
+    assert cl.cut_tree(merges, 5, 4) == [0, 0, 1, 2, 3]
+    assert cl.cut_tree(merges[:1], 2, 4) == [0, 1] and cl.cut_tree([], 1, 4) == [0]
+
+
+def test_hierarchy_groups_follow_the_merge_table(spark, sf001, tmp_path):
+    rows = sg.segment_hierarchy_groups(spark, sf001, out_dir=str(tmp_path)).collect()
+    merges = spark.read.parquet(str(tmp_path / "segments/hierarchy_merges")).orderBy("step").collect()
+    n = len(merges) + 1
+    below = {i: {i} for i in range(n)}
+    sizes = Counter(r.leaf for r in rows)
+    for m in merges:
+        below[n + m.step - 1] = below[m.left_id] | below[m.right_id]
+        assert m.size == sum(sizes[leaf] for leaf in below[n + m.step - 1])
+    assert set(sizes) == set(range(n)) and len({r.customer_id for r in rows}) == len(rows)
+    assert {r.branch for r in rows} == set(range(4))
+    last = merges[-3:]
+    undone = {n + m.step - 1 for m in last}
+    parts = [below[x] for m in last for x in (m.left_id, m.right_id) if x not in undone]
+    assert sorted(map(sorted, parts)) == sorted(sorted({r.leaf for r in rows if r.branch == b}) for b in range(4))
+
+
+def test_segment_report(spark, sf01, tmp_path):
+    rows = sg.segment_report(spark, sf01, out_dir=str(tmp_path)).collect()
+    expected = run_sql(sf01, SEGMENT_TOTALS_SQL)
+    assert 2 <= len(rows) <= 6 and len({r.davies_bouldin for r in rows}) == 1
+    assert sum(r.customers for r in rows) == expected.customers[0]
+    assert sum(r.revenue_usd for r in rows) == pytest.approx(expected.revenue_usd[0])
+    assert sum(r.revenue_share for r in rows) == pytest.approx(1.0)
+
+
+SEGMENT_TOTALS_SQL = "WITH totals AS (" + CUSTOMER_TOTAL_REVENUE_SQL + """),
+members AS (SELECT DISTINCT customer_id FROM fact_customers WHERE customer_id IN (SELECT customer_id FROM fact_transactions))
+SELECT count(*) AS customers, sum(revenue_usd) AS revenue_usd FROM members LEFT JOIN totals USING (customer_id)"""
