@@ -20,64 +20,34 @@ same whether the days are applied one by one or as one run), which ``days_per_me
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmscope.functions.columns import net_revenue, sum_or_zero, utc_wall_clock
 from crmscope.operators.dedup import latest_per_key
+from crmscope.operators.merge import columns_of, current_rows, new_merge, part_name, publish, published_merges
 from crmscope.plans import revenue as rv
-from crmscope.session import dataset_tag, ensure_checkpoint_dir, output_path, path_exists
+from crmscope.session import dataset_tag, ensure_checkpoint_dir, output_path
 from crmscope.sources.tables import transactions
 
 LINE_COLUMNS = [*rv.LINE_COLUMNS, "ingested_at"]
 REVENUE_SCHEMA = "customer_id bigint, fiscal_quarter string, revenue_usd double, lines bigint"
-MERGE_SCHEMA = "number int, merge string, last_day string, parts array<string>"
-
-
-def _part() -> Column:
-    """Folder name of a quarter label; null and empty labels have one of their own."""
-    return F.coalesce(F.concat(F.lit("label "), F.col("fiscal_quarter")), F.lit("none"))
-
-
-def published_merges(spark: SparkSession, root: str) -> list:
-    """Records of the published merges, oldest first."""
-    path = f"{root}/merges"
-    return spark.read.schema(MERGE_SCHEMA).parquet(path).orderBy("number").collect() if path_exists(spark, path) else []
-
-
-def _versions(spark: SparkSession, path: str, schema: str, merges: list) -> DataFrame:
-    """Each quarter as its last merge left it, with ``part``."""
-    newest = {part: m.merge for m in merges for part in m.parts}
-    if not newest:
-        return spark.createDataFrame([], f"{schema}, merge string, part string").drop("merge")
-    current = F.lit(False)
-    for merge in sorted(set(newest.values())):
-        current = current | ((F.col("merge") == merge) & F.col("part").isin([p for p, m in newest.items() if m == merge]))
-    return spark.read.schema(f"{schema}, merge string, part string").parquet(path).where(current).drop("merge")
 
 
 def current_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The customer-quarter table after the last published merge."""
-    return _versions(spark, f"{root}/revenue_versions", REVENUE_SCHEMA, published_merges(spark, root)).drop("part")
-
-
-def publish(spark: SparkSession, root: str, number: int, merge: str, last_day: str, parts: set) -> None:
-    spark.createDataFrame([(number, merge, last_day, sorted(parts))], MERGE_SCHEMA).coalesce(1) \
-        .write.mode("append").parquet(f"{root}/merges")
+    return current_rows(spark, f"{root}/revenue_versions", REVENUE_SCHEMA, published_merges(spark, root)).drop("part")
 
 
 def apply_loads(spark: SparkSession, batch: DataFrame, root: str, last_day: str) -> None:
     """Merge one run of loads (already restricted to its days) into the two tables."""
     ensure_checkpoint_dir(spark)
     merges = published_merges(spark, root)
-    number = len(merges) + 1
-    merge = f"{number:06d}-{uuid.uuid4().hex[:8]}"
+    number, merge = new_merge(merges)
     new = latest_per_key(batch.select(*LINE_COLUMNS), "transaction_id", "ingested_at") \
-        .withColumn("part", _part()).checkpoint(eager=True)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in new.drop("part").schema)
-    stored = _versions(spark, f"{root}/line_versions", schema, merges)
+        .withColumn("part", part_name(F.col("fiscal_quarter"))).checkpoint(eager=True)
+    schema = columns_of(new)
+    stored = current_rows(spark, f"{root}/line_versions", schema, merges)
     replaced = stored.select("transaction_id", "part").join(new.select("transaction_id"), "transaction_id", "left_semi")
     touched = {r.part for r in new.select("part").union(replaced.select("part")).distinct().collect()}
 
@@ -94,15 +64,21 @@ def apply_loads(spark: SparkSession, batch: DataFrame, root: str, last_day: str)
 
 def incremental_revenue_refresh(spark: SparkSession, data_dir: str, days_per_merge: int = 365,
                                 out_dir: str | None = None) -> DataFrame:
-    """Apply every pending daily load in day order; returns the customer-quarter table."""
+    """Apply every pending daily load in day order; returns the customer-quarter table.
+
+    Lines without a load time join the next load that is applied, as the oldest version of their id.
+    """
     root = output_path(spark, "incremental_revenue", dataset_tag(data_dir), out_dir=out_dir)
     tx = transactions(spark, data_dir, LINE_COLUMNS).withColumn(
         "_day", F.date_format(utc_wall_clock("ingested_at", spark), "yyyy-MM-dd"))
-    days = [r[0] for r in tx.select("_day").distinct().orderBy("_day").collect()]
-    last = max((m.last_day for m in published_merges(spark, root)), default=None)
-    pending = [d for d in days if last is None or d > last]
+    days = [r[0] for r in tx.where("_day IS NOT NULL").select("_day").distinct().orderBy("_day").collect()]
+    last = max((m.batch for m in published_merges(spark, root) if m.batch), default="")
+    pending = [d for d in days if d > last]
+    undated = F.col("_day").isNull()
     for i in range(0, len(pending), days_per_merge):
         run = pending[i:i + days_per_merge]
-        batch = tx.where((F.col("_day") >= run[0]) & (F.col("_day") <= run[-1])).drop("_day")
-        apply_loads(spark, batch, root, run[-1])
+        loaded = F.col("_day").between(run[0], run[-1])
+        apply_loads(spark, tx.where(loaded | undated if i == 0 else loaded).drop("_day"), root, run[-1])
+    if not days and not last and not tx.isEmpty():
+        apply_loads(spark, tx.drop("_day"), root, "")
     return current_revenue(spark, root)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crmscope.functions.columns import utc_wall_clock
 from crmscope.operators.dedup import latest_per_key
-from crmscope.operators.merge import merge_latest, path_exists
+from crmscope.operators.merge import merge_latest, published_merges, read_merged
 from crmscope.session import dataset_tag, output_path
 from crmscope.sources.tables import usage_monthly
 
@@ -24,23 +24,23 @@ def current_usage(df: DataFrame) -> DataFrame:
 
 def usage_snapshot_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           batch_unit: str = "year") -> DataFrame:
-    """Merge the snapshots batch by batch, in reported_at order, into a month-partitioned
-    target. Batches are the calendar ``batch_unit`` (year or month) of reported_at.
+    """Merge the snapshots batch by batch, in reported_at order, into a table split by month.
+    Batches are the calendar ``batch_unit`` (year, month or day) of reported_at.
 
-    The latest merged ``reported_at`` is read from the target itself. A rerun merges everything
-    reported then or later, and snapshots without a report time; merging a row twice changes nothing."""
+    Each merge is published with its latest report time. A rerun merges what was reported then or
+    later, and snapshots without a report time; merging a row twice changes nothing."""
     src = usage_monthly(spark, data_dir, USAGE_COLUMNS)
     fmt = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}[batch_unit]
     src = src.withColumn("_batch", F.date_format(utc_wall_clock("reported_at", spark), fmt))
-    target = output_path(spark, "usage", dataset_tag(data_dir), "current_snapshots", out_dir=out_dir)
-    if path_exists(spark, target):
-        merged_to = spark.read.parquet(target).agg(F.max("reported_at")).first()[0]
-        if merged_to is not None:
-            src = src.where(F.col("reported_at").isNull() | (F.col("reported_at") >= F.lit(merged_to)))
-    for (b,) in src.select("_batch").distinct().orderBy("_batch").collect():
-        batch = src.where(F.col("_batch").eqNullSafe(b)).drop("_batch")
-        merge_latest(spark, target, batch, KEYS, "reported_at", "usage_month")
-    return spark.read.parquet(target).select(*USAGE_COLUMNS)
+    root = output_path(spark, "usage", dataset_tag(data_dir), "current_snapshots", out_dir=out_dir)
+    merged_to = max((int(m.batch) for m in published_merges(spark, root) if m.batch), default=None)
+    if merged_to is not None:
+        src = src.where(F.col("reported_at").isNull() | (F.unix_micros("reported_at") >= merged_to))
+    batches = src.groupBy("_batch").agg(F.max(F.unix_micros("reported_at")).alias("latest")).orderBy("_batch").collect()
+    for b in batches:
+        batch = src.where(F.col("_batch").eqNullSafe(b._batch)).drop("_batch")
+        merge_latest(spark, root, batch, KEYS, "reported_at", "usage_month", None if b.latest is None else str(b.latest))
+    return read_merged(spark, root, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in src.drop("_batch").schema))
 
 
 def usage_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Streaming daily activity per customer from the engagement log.
 
 Each micro-batch keeps one copy per event_id and merges it into an event table
-partitioned by activity month (a re-delivered event replaces its stored copy instead
+split by activity month (a re-delivered event replaces its stored copy instead
 of adding to it). The daily figures of the months the batch touched are then
-recomputed from the stored events of those months and written over those month
-partitions. Distinct counts (users, sessions) therefore stay exact however the events
+recomputed from the stored events of those months and replace them. Distinct counts (users, sessions) therefore stay exact however the events
 of a day are spread over batches, late events update their own day, and a replayed
 batch rewrites the same figures: each event counts exactly once.
 """
@@ -17,12 +16,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crmscope.functions.columns import norm_key, utc_date, utc_wall_clock
 from crmscope.operators.dedup import latest_per_key
-from crmscope.operators.merge import WRITERS, merge_latest, path_exists
-from crmscope.session import ensure_checkpoint_dir
+from crmscope.operators.merge import (columns_of, current_rows, merge_latest, part_name, published_merges, read_merged,
+                                      replace_parts)
 
 EVENT_COLUMNS = ["event_id", "customer_id", "user_ref", "session_ref", "event_ts", "event_type",
                  "duration_sec", "ingested_at"]
-DAILY_COLUMNS = ["customer_id", "activity_date", "events", "active_users", "sessions", "logins", "duration_sec"]
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
@@ -41,18 +39,14 @@ def update_batch(events_target: str, daily_target: str):
                               "event_id", "ingested_at") \
             .withColumn("activity_date", utc_date("event_ts", spark)) \
             .withColumn("activity_month", F.date_format(utc_wall_clock("event_ts", spark), "yyyy-MM"))
-        ensure_checkpoint_dir(spark)
-        rows = rows.checkpoint(eager=True)
-        months = [r[0] for r in rows.select("activity_month").distinct().collect()]
-        if not months:
+        # The months that re-delivered events have left are among the changed ones.
+        months = merge_latest(spark, events_target, rows, "event_id", "ingested_at", "activity_month", batch_id=f"batch-{epoch_id}")
+        if not months or any(m.batch == f"batch-{epoch_id}" for m in published_merges(spark, daily_target)):
             return
-        merge_latest(spark, events_target, rows, "event_id", "ingested_at", "activity_month",
-                     batch_id=f"batch-{epoch_id}")
-        stored = spark.read.parquet(events_target).where(F.col("activity_month").isin(months))
-        daily = daily_activity(stored).withColumn("activity_month", F.date_format("activity_date", "yyyy-MM"))
-        daily = daily.checkpoint(eager=True)
-        (daily.repartition("activity_month", F.pmod(F.xxhash64("customer_id"), F.lit(WRITERS))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("activity_month").parquet(daily_target))
+        stored = current_rows(spark, f"{events_target}/rows", columns_of(rows), published_merges(spark, events_target))
+        daily = daily_activity(stored.where(F.col("part").isin(sorted(months))))
+        part = part_name(F.date_format("activity_date", "yyyy-MM"))
+        replace_parts(spark, daily_target, daily.withColumn("part", part), months, f"batch-{epoch_id}")
     return apply
 
 
@@ -65,7 +59,5 @@ def start_daily_activity_stream(source: DataFrame, events_target: str, daily_tar
 
 
 def daily_activity_table(spark: SparkSession, daily_target: str) -> DataFrame:
-    if not path_exists(spark, daily_target):
-        return spark.createDataFrame([], "customer_id bigint, activity_date date, events bigint, "
-                                         "active_users bigint, sessions bigint, logins bigint, duration_sec double")
-    return spark.read.parquet(daily_target).select(*DAILY_COLUMNS)
+    return read_merged(spark, daily_target, "customer_id bigint, activity_date date, events bigint, active_users bigint, "
+                                            "sessions bigint, logins bigint, duration_sec double")

@@ -34,18 +34,38 @@ def test_json_object_check(spark):
     assert got == [True, False, False, False, False, True]
 
 
-def test_upsert_resumes_after_a_stop(spark, sf01, tmp_path):
-    from pyspark.sql import functions as F
-    from crmscope.operators.merge import merge_latest
+def test_upsert_resumes_after_a_stop(spark, sf01, tmp_path, monkeypatch):
+    """A merge that has written its rows but isn't published yet is done again, whole."""
+    from crmscope.operators import merge
     from crmscope.session import dataset_tag
-    from crmscope.sources.tables import usage_monthly
-    out = str(tmp_path)
-    target = f"{out}/usage/{dataset_tag(sf01)}/current_snapshots"
-    src = usage_monthly(spark, sf01, us.USAGE_COLUMNS).withColumn("_y", F.date_format("reported_at", "yyyy"))
-    years = sorted(r[0] for r in src.select("_y").distinct().collect())
-    # the job stops after merging the first two yearly batches
-    for y in years[:2]:
-        merge_latest(spark, target, src.where(F.col("_y") == y).drop("_y"), us.KEYS, "reported_at",
-                     "usage_month", batch_id=y)
-    resumed = us.usage_snapshot_upsert(spark, sf01, out_dir=out)
-    assert_same(resumed, sf01, us.USAGE_SNAPSHOT_UPSERT_SQL)
+    out, published = str(tmp_path), []
+
+    def stop(*args):
+        if len(published) == 2:
+            raise RuntimeError("stopped")
+        published.append(args)
+        publish(*args)
+    publish = merge.publish
+    with monkeypatch.context() as m:
+        m.setattr(merge, "publish", stop)
+        with pytest.raises(RuntimeError):
+            us.usage_snapshot_upsert(spark, sf01, out_dir=out)
+    root = f"{out}/usage/{dataset_tag(sf01)}/current_snapshots"
+    assert len(merge.published_merges(spark, root)) == 2
+    assert_same(us.usage_snapshot_upsert(spark, sf01, out_dir=out), sf01, us.USAGE_SNAPSHOT_UPSERT_SQL)
+
+
+def test_merge_moves_the_only_row_of_a_part(spark, tmp_path):
+    # made-up versions of two rows: row 1 leaves January empty, a row without a time is the oldest version
+    from datetime import datetime
+    from crmscope.operators.merge import merge_latest, read_merged
+    schema, root = "id int, month string, value int, at timestamp", str(tmp_path / "t")
+
+    def load(*rows, batch):
+        return merge_latest(spark, root, spark.createDataFrame(rows, schema), "id", "at", "month", batch)
+    assert read_merged(spark, root, schema).count() == 0
+    load((1, "01", 10, datetime(2024, 1, 1)), (2, "02", 20, None), batch="a")
+    assert load((1, "03", 11, datetime(2024, 1, 2)), (2, None, 21, datetime(2024, 1, 2)), batch="b") == {"label 01", "label 02", "label 03", "none"}
+    assert load((1, "09", 0, datetime(2025, 1, 1)), batch="b") == {"label 01", "label 02", "label 03", "none"}
+    assert load((1, "01", 9, datetime(2023, 1, 1)), (2, "02", 8, None), batch="c")
+    assert sorted((r.id, r.month, r.value) for r in read_merged(spark, root, schema).collect()) == [(1, "03", 11), (2, None, 21)]

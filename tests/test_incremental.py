@@ -75,3 +75,13 @@ def test_stop_before_publishing_leaves_the_table_as_it_was(spark, sf001, tmp_pat
     assert _revenue(spark, root) == [("Q1-2024", 10.0)]
     inc.apply_loads(spark, later, root, "2024-01-02")
     assert _revenue(spark, root) == [("Q1-2024", 31.0)]
+
+
+def test_a_line_without_load_time_loses_no_other(spark, sf001, tmp_path, monkeypatch):
+    dated, undated = _line(1, "Q1-2024", 10.0, 1), list(_line(2, "Q1-2024", 5.0, 1))
+    undated[inc.LINE_COLUMNS.index("ingested_at")] = None
+    rows = _load(spark, sf001, dated, tuple(undated), _line(3, "Q2-2024", 1.0, 3))
+    monkeypatch.setattr(inc, "transactions", lambda *_: rows)
+    for _ in range(2):
+        out = inc.incremental_revenue_refresh(spark, sf001, days_per_merge=1, out_dir=str(tmp_path))
+        assert sorted((r.fiscal_quarter, r.revenue_usd) for r in out.collect()) == [("Q1-2024", 15.0), ("Q2-2024", 1.0)]
