@@ -6,7 +6,8 @@ sum of densities holds the main text. The lowest density on the way from it to t
 threshold for other subtrees that belong to the same text.
 
 Menus and footers are left out by their element. A class, id or role such as ``sidebar`` only leaves out
-elements beside the article or small parts of it, never the article or what holds most of the text.
+elements beside the article or small parts of it, never the article or what holds most of the text. Reader
+comments may be longer than the article: they go unless next to nothing else is left.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ OBJECTS = frozenset("noscript template svg object select button".split())
 ASIDE = frozenset("nav footer aside menu".split())
 MAYBE_ASIDE = frozenset("form dialog".split())
 HEADER_LABELS = frozenset("header masthead".split())
-ASIDE_LABELS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent "
-                         "disqus footer menu nav navbar navigation newsletter notice popup promo related reply "
+COMMENT_LABELS = frozenset("comment comments disqus reply replies".split())
+ASIDE_LABELS = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs cookie cookies consent "
+                         "footer menu nav navbar navigation newsletter notice popup promo related "
                          "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 CLOSES_PARAGRAPH = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form "
                              "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split())
@@ -51,20 +53,26 @@ SIBLINGS = {name: (names, within) for names, within in (
 class Node:
     """A block element: its own runs of text and its children in page order, and counts of its subtree."""
 
-    __slots__ = ("name", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total", "maybe_aside", "size")
+    __slots__ = ("name", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total", "maybe_aside", "comments", "size")
 
     def __init__(self, name: str, parent: "Node | None"):
         self.name, self.parent, self.parts = name, parent, []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.density, self.total = 1, 0.0, 0.0
-        self.maybe_aside, self.size = False, 0
+        self.maybe_aside, self.comments, self.size = False, False, 0
 
 
-def _maybe_aside(name: str, attributes: str, parent: Node) -> bool:
-    """Whether the element's name or a whole name in its class, id or role speaks against its text."""
+def _labels(attributes: str) -> set[str]:
+    """The names in class, id and role, and the first word of compound ones: ``comments-area`` is about
+    comments, ``has-comments`` isn't."""
+    names = {x for value in LABEL.findall(attributes) for x in value.strip("\"'").lower().split()}
+    return names | {re.split("[-_]", x)[0] for x in names}
+
+
+def _maybe_aside(name: str, labels: set[str], parent: Node) -> bool:
+    """Whether the element's name or a name in its class, id or role speaks against its text."""
     if name in MAYBE_ASIDE:
         return True
-    labels = {x for value in LABEL.findall(attributes) for x in value.strip("\"'").lower().split()}
     if not ASIDE_LABELS.isdisjoint(labels):
         return True
     # The header of an article holds its headline.
@@ -127,7 +135,9 @@ def parse_page(page: str) -> Node:
             child = Node(name, node)
             if name not in OBJECTS:
                 node.parts.append(" " if name in ASIDE else child)
-                child.maybe_aside = _maybe_aside(name, attributes, node)
+                labels = _labels(attributes) if attributes else set()
+                child.comments = not COMMENT_LABELS.isdisjoint(labels)
+                child.maybe_aside = child.comments or _maybe_aside(name, labels, node)
             if not SELF_CLOSED.search(attributes):
                 node = child
 
@@ -156,7 +166,7 @@ def _leave_out_asides(root: Node) -> None:
         node.size += node.chars
         if node.parent:
             node.parent.size += node.size
-    articles = [x for x in nodes if x.name == "article"] or [x for x in nodes if x.name == "main"]
+    articles = [x for x in nodes if x.name == "article" and not x.comments] or [x for x in nodes if x.name == "main"]
     article = max(articles, key=lambda x: x.size, default=root)
     # A teaser is no article of the page.
     if 10 * article.size < root.size:
@@ -165,7 +175,7 @@ def _leave_out_asides(root: Node) -> None:
     while up:
         kept.add(up)
         up = up.parent
-    kept.update(x for x in _walk(article) if 2 * x.size > article.size)
+    kept.update(x for x in _walk(article) if (10 * x.size > 9 * article.size if x.comments else 2 * x.size > article.size))
     for node in nodes:
         node.parts = [" " if isinstance(x, Node) and x.maybe_aside and x not in kept else x for x in node.parts]
 
@@ -186,9 +196,10 @@ def find_main(root: Node) -> list[Node]:
         if node.parent:
             node.parent.total += node.density
     best = max(nodes, key=lambda x: x.total)
-    whole = _within(best, "article", "main")
+    whole = _within(best, "article")
     if whole:
-        return [whole]
+        # A page may set its headline above the article.
+        return [*(x for x in nodes if x.name == "h1" and _within(x, "main") and not _within(x, "article")), whole]
     path, up = [], best
     while up:
         path.append(up)

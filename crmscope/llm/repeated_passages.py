@@ -153,7 +153,21 @@ def _covered(words: Words, spans: pa.Array, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _remove(text_col: str, length: int):
+def cut_words(texts: Texts, words: Words, gone: np.ndarray) -> pa.Array:
+    """The texts as they stand, but for the words ``gone`` and the white space from each to the next word."""
+    ends = words.ends.copy()
+    owners = words.owners()
+    follows = np.flatnonzero(owners[1:] == owners[:-1])
+    ends[follows] = words.starts[follows + 1]
+    change = np.zeros(len(texts.data) + 1, np.int8)
+    change[words.starts[gone]] += 1
+    change[ends[gone]] -= 1
+    keep = np.cumsum(change[:-1], dtype=np.int8) == 0
+    offsets = np.concatenate(([0], np.cumsum(keep)))[texts.offsets].astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(texts.data[keep])]).cast(pa.string())
+
+
+def _remove(text_col: str, length: int, layout: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, spans = batch.column(0), batch.column(1)
@@ -164,19 +178,19 @@ def _remove(text_col: str, length: int):
                 removed = np.bincount(words.owners()[gone], minlength=len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [docs.slice(texts.first_row, len(texts)), pa.array(words.counts(), pa.int64()),
-                     pa.array(removed, pa.int64()), join_words(texts, words, ~gone)],
+                     pa.array(removed, pa.int64()), cut_words(texts, words, gone) if layout else join_words(texts, words, ~gone)],
                     ["doc", "n_words", "n_removed", "kept_text"])
     return run
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             length: int = 35) -> DataFrame:
+                             length: int = 35, layout: bool = False) -> DataFrame:
     """Drop every word covered by a window of ``length`` words that also starts elsewhere.
 
     All copies of a passage go, the first included; windows are judged on the input texts.
     Returns one row per input row: ``doc`` (the whole input row as a struct, so that column
-    names never clash), ``n_words``, ``n_removed`` and ``kept_text`` (kept words joined by one
-    space).
+    names never clash), ``n_words``, ``n_removed`` and ``kept_text``: kept words joined by one space or,
+    with ``layout``, the text as it stands without the removed words, so that nothing else in it changes.
 
     A null or empty text has no words and gives an empty ``kept_text``. A text shorter than
     ``length`` words keeps everything. A repeated row, and a row with a repeated or null id,
@@ -188,4 +202,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     spans = repeated_spans(rows, text_col, length)
     schema = T.StructType([T.StructField("doc", docs.schema), T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("kept_text", T.StringType())])
-    return rows.join(spans, "key", "left").select("doc", "spans").mapInArrow(_remove(text_col, length), schema)
+    return rows.join(spans, "key", "left").select("doc", "spans").mapInArrow(_remove(text_col, length, layout), schema)

@@ -88,6 +88,18 @@ def test_main_text_keeps_labelled_articles():
         assert main_text(f"<header>Site</header><article>{header}<h1>Headline</h1></header>{p}</article>") == "Headline\n" + want
 
 
+def test_main_text_leaves_long_comments():
+    # made-up reader comments
+    comment = "<p>" + "I read this twice and still wonder what the author had in mind. " * 5 + "</p>"
+    p = "".join(f"<p>Short paragraph number {i}.</p>" for i in range(4))
+    want = "\n".join(f"Short paragraph number {i}." for i in range(4))
+    pages = [f"<main><h1>Headline</h1><article>{p}</article><section class='comment-list'>{comment}</section></main>",
+             f"<main><article><h1>Headline</h1>{p}<div class='related-posts'>Other posts</div></article></main>"]
+    assert [main_text(x) for x in pages] == ["Headline\n" + want] * 2
+    assert main_text(f"<div>{p}</div><div class='comments-area'>{comment}</div>") == want
+    assert main_text(f"<div class='comments-open'>{p}</div>") == want
+
+
 def test_main_text_goes_on_after_open_and_self_closed_elements():
     pages = {
         "<div><p class='notice'>Note<p>First text<p>Second text</div><p>Third text": "First text\nSecond text\nThird text",
