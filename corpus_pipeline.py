@@ -42,8 +42,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that also stand elsewhere; a document with no other words goes."""
-    left = remove_repeated_passages(docs).where("kept_text <> ''")
+    """Documents without passages that also stand elsewhere, otherwise as they were; one with no other words goes."""
+    left = remove_repeated_passages(docs, layout=True).where("n_removed < n_words")
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("bigint")}
     return left.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
