@@ -132,40 +132,40 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], value: str) -
                     row.cast("bigint").alias("_row"))
 
 
-def exact_quantiles(df: DataFrame, group: str | None, value: str, probs) -> DataFrame:
+# Relative rank error of the sketches that bracket quantiles, as its inverse.
+SKETCH_ACCURACY = 10_000
+
+
+def exact_quantiles(df: DataFrame, group: str | None, value: str, probs: Sequence[float]) -> DataFrame:
     """Exact linearly interpolated quantiles per group (position p * (n - 1) from 0).
 
-    The values are sorted once by (group, value) over range partitions, with a random
-    tiebreak so that a value repeated across a large share of rows is still spread over
-    many partitions, and numbered; each group's start comes from its count. Only the
-    two values around each wanted position are then picked out, through a join with a
-    table of 2 x len(probs) positions per group. No group's values are ever held by
-    one task. Result columns: the group, ``n`` and ``q0``, ``q1``... in ``probs`` order.
+    A first pass sketches each group; two sketched values bracket every wanted position with certainty.
+    A second pass counts the values below each bracket and those within it, combined before the shuffle.
+    Only the few distinct values within a bracket, about one in a thousand, are put in order; a group of
+    under half of ``SKETCH_ACCURACY`` values is its own bracket. Result columns: the group, ``n`` and ``q0``,
+    ``q1``... in ``probs`` order. A group without values has no row.
     """
     g = F.col(group) if group else F.lit(0)
     v = df.select(g.alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    seq = sequence_numbers(v.withColumn("_r", F.rand(42)),
-                           [F.col("_g").asc_nulls_first(), F.col("_v"), F.col("_r")], name="_at")
-    counts = v.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col("_g").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("_g", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    wanted = []
-    for i, p in enumerate(probs):
-        pos = (F.col("_n") - 1) * F.lit(float(p))
-        lo = F.floor(pos).cast("long")
-        wanted.append(F.struct(F.lit(i).alias("i"), lo.alias("lo"),
-                               F.least(lo + 1, F.col("_n") - 1).alias("hi"), (pos - lo).alias("frac")))
-    targets = starts.select("_g", "_n", "_start", F.explode(F.array(*wanted)).alias("t"))
-    points = targets.select("_g", "t.i", "t.frac",
-                            F.explode(F.array(F.struct(F.lit("lo").alias("side"), (F.col("_start") + F.col("t.lo") + 1).alias("_at")),
-                                              F.struct(F.lit("hi").alias("side"), (F.col("_start") + F.col("t.hi") + 1).alias("_at"))))
-                            .alias("pt")).select("_g", "i", "frac", "pt.side", "pt._at")
-    picked = seq.select("_at", "_v").join(F.broadcast(points), "_at")
-    per = picked.groupBy("_g", "i", "frac").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("vlo"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("vhi"))
-    q = per.select("_g", "i", (F.col("vlo") + F.col("frac") * (F.col("vhi") - F.col("vlo"))).alias("q"))
-    wide = q.groupBy("_g").agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
-    out = counts.join(wide, counts["_g"].eqNullSafe(wide["_g"]), "left").drop(wide["_g"])
-    return out.select(F.col("_g").alias(group or "_group"), F.col("_n").alias("n"),
-                      *[f"q{i}" for i in range(len(probs))])
+    margin = 4 / SKETCH_ACCURACY
+    edges = [min(1.0, max(0.0, p + side)) for p in probs for side in (-margin, margin)]
+    groups = v.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_low"), F.max("_v").alias("_high"),
+                                 F.percentile_approx("_v", edges, SKETCH_ACCURACY).alias("_edges"))
+    small = F.col("_n") < SKETCH_ACCURACY // 2
+    brackets = groups.select(F.col("_g").alias("_h"), F.array(*[
+        F.struct(F.lit(i).alias("i"), F.when(small, F.col("_low")).otherwise(F.col("_edges")[2 * i]).alias("low"),
+                 F.when(small, F.col("_high")).otherwise(F.col("_edges")[2 * i + 1]).alias("high")) for i in range(len(probs))]).alias("_brackets"))
+    # Of the values below a bracket only the number matters: they all count for the null value.
+    counted = v.join(brackets, F.col("_g").eqNullSafe(F.col("_h"))).select("_g", "_v", F.explode("_brackets").alias("b")) \
+        .where(F.col("_v") <= F.col("b.high")) \
+        .groupBy("_g", "b.i", F.when(F.col("_v") >= F.col("b.low"), F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy("_g", "i").orderBy(F.col("_v").asc_nulls_first()))
+    placed = counted.withColumn("_upto", upto).join(groups.select(F.col("_g").alias("_h"), "_n"), F.col("_g").eqNullSafe(F.col("_h")))
+    at = (F.col("_n") - 1) * F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1)
+    low = F.floor(at)
+    points = placed.groupBy("_g", "i", "_n").agg(
+        F.min(F.when(F.col("_upto") > low, F.col("_v"))).alias("low"),
+        F.min(F.when(F.col("_upto") > F.least(low + 1, F.col("_n") - 1), F.col("_v"))).alias("high"), F.first(at - low).alias("share"))
+    q = F.col("low") + F.col("share") * (F.col("high") - F.col("low"))
+    return points.groupBy(F.col("_g").alias(group or "_group"), F.col("_n").alias("n")).agg(
+        *[F.max(F.when(F.col("i") == i, q)).alias(f"q{i}") for i in range(len(probs))])

@@ -98,3 +98,17 @@ def test_exact_quantiles_equal_percentile_aggregate(spark):
         F.count("v").alias("n"), F.percentile("v", F.array(*map(F.lit, (0.1, 0.5, 0.9)))).alias("q")).collect())
     assert len(a) == 3 and all(x[:2] == y[:2] and all(abs(p - q) < 1e-12 for p, q in zip(x[2:], y[2:]))
                                for x, y in zip(a, b))
+
+
+def test_exact_quantiles_of_large_groups(spark):
+    """Groups that are larger than a sketch, with many ties around the wanted places."""
+    import numpy as np
+    from pyspark.sql import functions as F
+    from crmscope.operators.ordering import exact_quantiles
+    df = spark.range(0, 90_000, 1, 7).select(
+        (F.col("id") % 3).alias("g"), F.when(F.col("id") % 3 == 0, F.floor(F.rand(3) * 5)).otherwise(F.randn(4)).cast("double").alias("v"))
+    data = df.toPandas()
+    probs = (0.0, 0.001, 0.25, 0.5, 0.75, 1.0)
+    for r in exact_quantiles(df, "g", "v", probs).collect():
+        values = data.v[data.g == r.g]
+        assert r.n == len(values) == 30_000 and np.allclose(r[2:], np.quantile(values, probs), atol=1e-12)
