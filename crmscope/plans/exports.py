@@ -37,11 +37,11 @@ def header_fields(lines: DataFrame) -> DataFrame:
         "source_file", "position", "raw_name", "normalized_name", (F.col("_n") > 1).alias("collision"))
 
 
-def header_layout(lines: DataFrame) -> DataFrame:
+def header_layout(lines: DataFrame, columns=CHURN_EXTRACT_COLUMNS) -> DataFrame:
     """Per file: header field count and the 1-based position of each wanted column (first
     occurrence; null when absent)."""
     hf = header_fields(lines)
-    wanted = [c for c, _ in CHURN_EXTRACT_COLUMNS]
+    wanted = [c for c, _ in columns]
     return hf.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("header_fields"),
         *[F.min(F.when(F.col("normalized_name") == c, F.col("position"))).alias(f"pos_{c}") for c in wanted])
@@ -77,10 +77,10 @@ def export_bad_line_quarantine(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(f"{root}/quarantine")
 
 
-def assemble_churn_rows(lines: DataFrame, layout: DataFrame | None = None) -> DataFrame:
-    """Typed churn rows from every file's kept data lines (non-empty, not too many fields)."""
-    layout = header_layout(lines) if layout is None else layout
-    wanted = [c for c, _ in CHURN_EXTRACT_COLUMNS]
+def assemble_rows(lines: DataFrame, layout: DataFrame | None = None, columns=CHURN_EXTRACT_COLUMNS) -> DataFrame:
+    """Typed rows from every file's kept data lines (non-empty, not too many fields)."""
+    layout = header_layout(lines, columns) if layout is None else layout
+    wanted = [c for c, _ in columns]
     any_wanted = F.lit(False)
     for c in wanted:
         any_wanted = any_wanted | F.col(f"pos_{c}").isNotNull()
@@ -92,9 +92,9 @@ def assemble_churn_rows(lines: DataFrame, layout: DataFrame | None = None) -> Da
     def value(c):
         return F.when(F.col(f"pos_{c}").isNotNull(), F.try_element_at(F.col("_f"), F.col(f"pos_{c}")))
 
-    kinds = {"id": xl.as_whole_id, "number": xl.as_decimal, "text": xl.clean_field, "flag": xl.as_flag}
+    kinds = {"id": xl.as_whole_id, "number": xl.as_decimal, "text": xl.clean_field, "flag": xl.as_flag, "date": xl.as_date}
     return kept.select("source_file", F.col("line_number").cast("bigint"),
-                       *[kinds[k](value(c)).alias(c) for c, k in CHURN_EXTRACT_COLUMNS])
+                       *[kinds[k](value(c)).alias(c) for c, k in columns])
 
 
 def churn_extract_assembly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ def assemble_extract_files(spark: SparkSession, folder: str, glob: str = "*.csv"
 def assemble_extracts(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     # One row per file, used by both outputs: computed once.
     layout = header_layout(lines).cache()
-    rows = assemble_churn_rows(lines, layout)
+    rows = assemble_rows(lines, layout)
     sinks.write_table(rows, f"{root}/churn_table")
     report = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("lines")).join(
         layout, "source_file", "left").select(

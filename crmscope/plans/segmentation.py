@@ -210,6 +210,26 @@ def prepare_segment_features(spark: SparkSession, data_dir: str):
     return matrix, [*scale_cols, *dummies]
 
 
+CLEANED_NUMBERS = [*SEGMENT_GROUPS["value"], *SEGMENT_GROUPS["engagement"], "support_tickets", "csat_score", "nps_score",
+                   "renewal_probability", "renewal_risk_flag"]
+
+
+def segment_table_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers with transactions: sparse columns emptied, gaps filled, and text as codes; written as a table."""
+    texts = [*ORDINAL_COLUMNS, *NOMINAL_COLUMNS]
+    wanted = [*CLEANED_NUMBERS, *texts]
+    ensure_checkpoint_dir(spark)
+    base = current(spark, data_dir, wanted).join(transacting_customer_ids(spark, data_dir), "customer_id", "left_semi") \
+        .select("customer_id", *wanted).checkpoint()
+    shares = base.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in wanted]).first()
+    kept = {c for c in wanted if shares[c] is not None and shares[c] < SEGMENT_NULL_THRESHOLD}
+    filled = enc.fit_imputer(base, [c for c in CLEANED_NUMBERS if c in kept], [c for c in texts if c in kept]).apply(base)
+    coded = enc.fit_levels(filled, [c for c in NOMINAL_COLUMNS if c in kept]).label_encode(filled)
+    codes = {"account_tier": tier_code("account_tier"), **{c: ordinal_code(c, LOW_MEDIUM_HIGH) for c in ("price_sensitivity", "health_score")}}
+    columns = [(codes.get(c, F.col(c)) if c in kept else F.lit(None)).cast("double" if c in CLEANED_NUMBERS else "int").alias(c) for c in wanted]
+    return spark.read.parquet(sinks.write_table(coded.select("customer_id", *columns), output_path(spark, "segments", "cleaned", out_dir=out_dir)))
+
+
 def segment_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     matrix, _ = prepare_segment_features(spark, data_dir)
     path = output_path(spark, "segments", "feature_matrix", out_dir=out_dir)
@@ -486,3 +506,20 @@ per AS (SELECT upper(left(trim(account_tier), 1)) || lower(substr(trim(account_t
                count(*) AS customers, coalesce(sum(revenue_usd), 0) AS revenue_usd
         FROM cur LEFT JOIN totals USING (customer_id) GROUP BY 1)
 SELECT account_tier, customers, revenue_usd, revenue_usd / sum(revenue_usd) OVER () AS revenue_share FROM per"""
+
+
+def _cleaned_sql(c: str) -> str:
+    """A column of the cleaned table, filled and coded, or null where it is sparse."""
+    sparse = f"(SELECT count({c}) <= 0.6 * count(*) FROM s)"
+    if c in CLEANED_NUMBERS:
+        return f"CASE WHEN NOT {sparse} THEN coalesce({c}, (SELECT quantile_cont(CAST({c} AS DOUBLE), 0.5) FROM s)) END AS {c}"
+    mode = f"coalesce({c}, (SELECT {c} FROM s WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1))"
+    levels = {"account_tier": ("bronze", "silver", "gold", "platinum")}.get(c, LOW_MEDIUM_HIGH)
+    code = _code_sql(mode, levels) if c in ORDINAL_COLUMNS else f"(SELECT count(DISTINCT {c}) FROM s b WHERE b.{c} < {mode.replace('(' + c, '(s.' + c, 1)})"
+    return f"CASE WHEN NOT {sparse} THEN CAST({code} AS INTEGER) END AS {c}"
+
+
+_CLEANED = [*CLEANED_NUMBERS, *ORDINAL_COLUMNS, *NOMINAL_COLUMNS]
+SEGMENT_TABLE_CLEANING_SQL = "WITH " + _cur(_CLEANED) + """,
+s AS (SELECT * FROM cur WHERE customer_id IN (SELECT customer_id FROM fact_transactions))
+SELECT customer_id, """ + ",\n  ".join(map(_cleaned_sql, _CLEANED)) + " FROM s"

@@ -75,6 +75,13 @@ def as_whole_id(v: Column) -> Column:
     return F.when(d.isNotNull() & (d == F.floor(d)), d.try_cast("bigint"))
 
 
+def as_date(v: Column) -> Column:
+    """A real calendar date written YYYY-MM-DD or DD/MM/YYYY with all its digits, null for anything else."""
+    t = clean_field(v)
+    parts = F.regexp_extract(t, "^([0-9]{2})/([0-9]{2})/([0-9]{4})$", 3), F.substring(t, 4, 2), F.substring(t, 1, 2)
+    return F.when(t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t).when(parts[0] != "", F.concat_ws("-", *parts)).try_cast("date")
+
+
 def as_flag(v: Column) -> Column:
     """1 for 1 or yes, 0 for 0 or no (any case), else null."""
     t = F.lower(clean_field(v))

@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crmscope.session import path_exists
 
@@ -48,6 +49,16 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return path if path_exists(spark, path) else os.path.join(data_dir, name)
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """Changes whenever a file of the tables is added, removed or rewritten; reads no content."""
+    parts = []
+    for name in names:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(spark, data_dir, name))
+        r = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h")).first()
+        parts.append(f"{name}:{r.n}:{r.h}")
+    return ",".join(parts)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read one table; an explicit column list keeps the scan's ReadSchema narrow."""

@@ -98,3 +98,17 @@ def test_read_extract_folder_round_trip(spark, tmp_path):
     assert got == [("b.csv", 1, "customer_id,tenure_months"), ("b.csv", 2, "3,4"), ("b.csv", 3, ""),
                    ("b.csv", 4, "5,6,7"), ("x.csv", 1, "Customer ID,Churn"), ("x.csv", 2, '1,"Yes, really"'),
                    ("x.csv", 3, "2,No")]
+
+
+def test_renewal_calendar(spark, tmp_path):
+    # made-up extracts and customer records
+    from datetime import date
+    from crmscope.plans.renewals import renewal_calendar
+    (tmp_path / "a.csv").write_text("Customer ID,Renewal Date\n1,2024-02-29\n1,15/03/2024\n2,2023-02-29\n2,1/3/2024\n3,31/03/2024\n,2024-03-01\n"
+                                    "4,2024-05-01,x\n5,n/a\n6,2024-3-01\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("customer_id,renewal_date\n3.0,01/03/2024\n9,2024-01-31\n", encoding="utf-8")
+    (tmp_path / "c.csv").write_text("customer_id,churn\n7,1\n", encoding="utf-8")
+    spark.createDataFrame([(1, 100.0, 0.75, 1), (3, 50.0, None, 1), (3, 7.0, 0.5, 0)], "customer_id long, acv_usd double, renewal_probability double, t int") \
+        .selectExpr("customer_id", "acv_usd", "renewal_probability", "timestamp_seconds(t) AS updated_at").write.parquet(str(tmp_path / "fact_customers.parquet"))
+    found = [tuple(r) for r in renewal_calendar(spark, str(tmp_path / "*.csv"), str(tmp_path)).collect()]
+    assert found == [(date(2024, 1, 1), 1, 0.0, 0.0), (date(2024, 3, 1), 2, 150.0, 25.0)]

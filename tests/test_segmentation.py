@@ -19,6 +19,7 @@ CASES = [
     (sg.cluster_calinski_harabasz, sg.CLUSTER_CALINSKI_HARABASZ_SQL),
     (sg.cluster_davies_bouldin, sg.CLUSTER_DAVIES_BOULDIN_SQL),
     (sg.nominal_label_codes, sg.NOMINAL_LABEL_CODES_SQL),
+    (sg.segment_table_cleaning, sg.SEGMENT_TABLE_CLEANING_SQL),
     (sg.revenue_by_account_tier, sg.REVENUE_BY_ACCOUNT_TIER_SQL),
 ]
 
