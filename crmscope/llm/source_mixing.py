@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 Each source gets a target number of words. With a target of 1.4 times its size, every document
-of the source is taken once for certain, and 0.4 is its chance of one more copy. Chances differ
-from source to source, so documents are ranked by one number, random odds divided by inclusion
+of the source is taken once for certain, and words worth 0.4 of the source come from one more copy
+of some. Longer documents have a better chance of it, as the square root of their size: they say
+more, but don't crowd out the short ones. Documents are ranked by random odds divided by inclusion
 odds: Pareto order sampling. The lowest ranks are taken until the words wanted are reached,
 which gives a sample of fixed size instead of a random one.
 
@@ -26,16 +27,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
-    """``source``, ``source_size``, ``n_docs`` and ``target`` for rows of ``source``, ``size``.
+    """``source``, ``source_size``, ``spread`` (sum of sizes to the power 1.5), ``n_docs`` and ``target`` for rows of ``source``, ``size``.
 
     Sources in code point order, null last, take the ``weights`` in turn. Targets add up to
     ``share`` times all sizes. A target over ``most`` times its source's size stops there, and the
     rest is shared again by weight.
     """
-    sums = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    sums = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"),
+                                       F.sum(F.floor(F.pow("size", F.lit(1.5))).cast("bigint")).alias("spread"))
     turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("seq_id") % len(weights) + 1).cast("int"))
     sums = sequence_numbers(sums, [F.col("source").asc_nulls_last()], start=-1).select(
-        "source", "source_size", "n_docs", turn.alias("weight")).checkpoint()
+        "source", "source_size", "spread", "n_docs", turn.alias("weight")).checkpoint()
     wanted = share * (sums.agg(F.sum("source_size")).first()[0] or 0)
     full = F.col("source_size") * float(most)
     level = 0.0
@@ -44,14 +46,14 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
         held, open_weight = sums.agg(F.sum(F.when(stopped, full).otherwise(0.0)),
                                      F.sum(F.when(stopped, 0.0).otherwise(F.col("weight")))).first()
         if not open_weight or (wanted - held) / open_weight <= level:
-            return sums.select("source", "source_size", "n_docs", F.least(full, F.col("weight") * level).alias("target"))
+            return sums.select("source", "source_size", "spread", "n_docs", F.least(full, F.col("weight") * level).alias("target"))
         level = (wanted - held) / open_weight
 
 
 def _fill(docs: DataFrame) -> DataFrame:
     """Take one more copy of the lowest ranks that fit into each source's ``room``."""
     fits = ~F.col("extra") & (F.col("size") > 0) & (F.col("size") <= F.col("room"))
-    # rank / (1 + rank) lies between 0 and 1 in the same order, so it deals documents into slots.
+    # Ranks are relative to the source's overall odds, so rank / (1 + rank) is spread evenly between 0 and 1.
     slot = F.floor(F.col("rank") / (1 + F.col("rank")) * F.ceil(F.col("n_docs") / SLOT_DOCUMENTS))
     docs = docs.withColumn("slot", slot).withColumn("offered", F.when(fits, F.col("size")).otherwise(0))
     earlier = Window.partitionBy("source").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
@@ -86,11 +88,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         F.col(source_col).alias("source"), words.alias("size")).checkpoint()
     targets = source_targets(sized, weights, share, most_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.col("ratio") - F.col("certain")
+    # The chance of one more copy: over all words of the source, and for a document by its size.
+    overall = F.col("ratio") - F.col("certain")
+    own = F.least(overall * F.sqrt(F.greatest("size", F.lit(1))) * F.col("source_size") / F.col("spread"), F.lit(0.999))
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("key")), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
     ranked = sized.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s") \
         .withColumn("ratio", ratio).withColumn("certain", F.floor("ratio")) \
-        .withColumn("rank", F.when(chance > 0, (u / (1 - u)) / (chance / (1 - chance))).otherwise(F.lit(1e300))) \
+        .withColumn("rank", u / (1 - u) * F.when(overall > 0, overall / (1 - overall) / (own / (1 - own))).otherwise(1.0)) \
         .withColumn("room", F.col("target") - F.col("certain") * F.col("source_size")) \
         .withColumn("extra", F.lit(False))
     for _ in range(FILL_PASSES):

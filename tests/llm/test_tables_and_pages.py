@@ -32,6 +32,18 @@ def test_mix_comes_near_its_targets_and_repeats(documents):
     assert mix_sources(documents([])).count() == 0
 
 
+def test_longer_documents_have_better_odds(documents):
+    """Chances of one more copy grow with the square root of the size, as Pareto sampling promises."""
+    sizes = (1, 4, 25)
+    rows = [(i, "w " * sizes[i % 3], None, "a" if i < 9000 else "b") for i in range(12_000)]
+    found = mix_sources(documents(rows), weights=(1, 1), share=1.3).where("source = 'a'").collect()
+    overall = found[0].target / found[0].source_size % 1
+    scale = overall * sum(sizes) / sum(s**1.5 for s in sizes)
+    for size in sizes:
+        mine = [r.copies - found[0].target // found[0].source_size for r in found if r.size == size]
+        assert abs(sum(mine) / len(mine) - min(1, scale * size**0.5)) < 0.05, size
+
+
 def test_archives_round_trip_in_chunks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(web_archive, "CHUNK_CHARS", 1000)
     pages = [(1, "http://a/\n1", "é<p>" * 900), (2, None, "x\r\n\r\nWARC/1.1\r\n\r\n"), (3, "u", None), (4, "u", ""), (5, "u", "x\r\n\r\nWARC/1.1\r\n\r\n"),
