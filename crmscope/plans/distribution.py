@@ -18,7 +18,7 @@ from crmscope.sources.tables import transactions
 
 
 def approx_distinct_customers_per_quarter(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per label (2% standard error by
+    """HyperLogLog++ estimate of distinct customers per label (1% standard error by
     default, well inside a 5% bound) with the exact row count."""
     tx = transactions(spark, data_dir, ["customer_id", "fiscal_quarter"]) \
         .where(F.col("customer_id").isNotNull() & F.col("fiscal_quarter").isNotNull())

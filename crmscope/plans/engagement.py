@@ -35,12 +35,13 @@ def unique_events(spark: SparkSession, data_dir: str, columns) -> DataFrame:
 def is_json_object(c):
     """True when the whole text is one JSON object in the strict syntax.
 
-    Spark's parser stops at the end of the first value. Inside brackets it has to read on, so text
-    after the object is an error or a second element.
+    Spark's parser stops at the end of the first value. Inside brackets it has to read on, so text after
+    the object is an error or a second element; text that closes one kind of bracket fails in the other.
     """
-    inside = F.concat(F.lit("["), F.col(c), F.lit("]"))
-    found = F.from_json(inside, "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(found) == 1) & found[0].isNotNull(), F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), F.col(c), F.lit("]")), "array<map<string,string>>", strict)
+    named = F.from_json(F.concat(F.lit('{"x":'), F.col(c), F.lit("}")), "map<string,map<string,string>>", strict)
+    return F.coalesce((F.size(listed) == 1) & listed[0].isNotNull() & (F.size(named) == 1) & named["x"].isNotNull(), F.lit(False))
 
 
 def validation_reasons(events: DataFrame) -> DataFrame:

@@ -29,9 +29,10 @@ def test_upsert_rerun_is_noop(spark, sf01, tmp_path):
 
 def test_json_object_check(spark):
     # made-up property texts for the test
-    df = spark.createDataFrame([('{"a":1}',), ('{"a":',), ('[1,2]',), ('"x"',), ('',), ('{}',)], "p string")
+    df = spark.createDataFrame([('{"a":1}',), ('{"a":',), ('[1,2]',), ('"x"',), ('',), ('{}',),
+                                ('{"a":1}]',), ('{"a":1}] x',), ('{"a":NaN}',), ('{"a":1}}',), ('{"a":1},"y":{}',), ('{"a":{"b":[1]}}',)], "p string")
     got = [r[0] for r in df.select(en.is_json_object("p")).collect()]
-    assert got == [True, False, False, False, False, True]
+    assert got == [True, False, False, False, False, True, False, False, False, False, False, True]
 
 
 def test_upsert_resumes_after_a_stop(spark, sf01, tmp_path, monkeypatch):
