@@ -10,9 +10,8 @@ Cells have side ``eps / sqrt(d)``, so any two points of one cell are within ``ep
 - clusters: core points of one cell are connected. Two cells are connected when some
   core point has the other cell's box wholly within ``eps`` and that cell holds a core
   point, or else when a pair of core points, each straddling the radius towards the
-  other's cell, is within ``eps``. Connected
-  components of the cell graph come from min-label propagation, one checkpointed join
-  per round, so a cluster's id is its smallest core id;
+  other's cell, is within ``eps``. A cluster is a
+  connected component of the cell graph, and its id is its smallest core id;
 - border points take the smallest cluster id among core points within ``eps``; the
   rest are noise (-1).
 
@@ -29,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crmscope.operators.components import connected_components
 from crmscope.session import ensure_checkpoint_dir
 
 
@@ -114,21 +114,11 @@ def dbscan(points: DataFrame, key: str, coords: Sequence[str], eps: float = 0.5,
     edges = full_edges.unionByName(pair_edges).distinct()
     src = F.concat_ws(",", *[F.col(c) for c in cells])
     dst = F.concat_ws(",", *[F.col(t) for t in tcells])
-    edges = edges.select(src.alias("a"), dst.alias("b"))
-    edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct() \
-        .checkpoint(eager=True)
-    labels = cell_label.select(src.alias("cell"), "_label").checkpoint(eager=True)
-    while True:
-        lab_b = labels.select(F.col("cell").alias("b"), F.col("_label").alias("_lb"))
-        best = edges.join(lab_b, "b").groupBy("a").agg(F.min("_lb").alias("_m"))
-        new = labels.join(best, labels["cell"] == best["a"], "left").select(
-            "cell", F.least(F.col("_label"), F.coalesce(F.col("_m"), F.col("_label"))).alias("_label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.select("cell", F.col("_label").alias("_old")), "cell") \
-            .where(F.col("_label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    components = connected_components(edges.select(src.alias("a"), dst.alias("b")))
+    labels = cell_label.select(src.alias("cell"), "_label").join(components, F.col("cell") == F.col("node"), "left") \
+        .withColumn("component", F.coalesce("component", "cell")).checkpoint(eager=True)
+    lowest = labels.groupBy("component").agg(F.min("_label").alias("_label"))
+    labels = labels.drop("_label").join(lowest, "component").select("cell", "_label").checkpoint(eager=True)
 
     # ---- assign clusters
     cell_key = F.concat_ws(",", *[F.col(c) for c in cells])

@@ -136,9 +136,11 @@ def ordered_scan(df: DataFrame, key: str, order: Sequence[Column], value: str) -
 SKETCH_ACCURACY = 10_000
 
 
-def exact_quantiles(df: DataFrame, group: str | None, value: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str | None, value: str, probs: Sequence[float], interpolated: bool = True) -> DataFrame:
     """Exact linearly interpolated quantiles per group (position p * (n - 1) from 0).
 
+    With ``interpolated=False``, the smallest value with at least the share p of all values at or below it.
+
     A first pass sketches each group; two sketched values bracket every wanted position with certainty.
     A second pass counts the values below each bracket and those within it, combined before the shuffle.
     Only the few distinct values within a bracket, about one in a thousand, are put in order; a group of
@@ -161,7 +163,11 @@ def exact_quantiles(df: DataFrame, group: str | None, value: str, probs: Sequenc
         .groupBy("_g", "b.i", F.when(F.col("_v") >= F.col("b.low"), F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     upto = F.sum("_c").over(Window.partitionBy("_g", "i").orderBy(F.col("_v").asc_nulls_first()))
     placed = counted.withColumn("_upto", upto).join(groups.select(F.col("_g").alias("_h"), "_n"), F.col("_g").eqNullSafe(F.col("_h")))
-    at = (F.col("_n") - 1) * F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1)
+    if interpolated:
+        at = (F.col("_n") - 1) * F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1)
+    else:
+        shares = F.array(*[F.lit(str(p)).cast("decimal(18,17)") for p in probs])
+        at = F.greatest(F.ceil(F.col("_n") * F.element_at(shares, F.col("i") + 1)).cast("bigint") - 1, F.lit(0))
     low = F.floor(at)
     points = placed.groupBy("_g", "i", "_n").agg(
         F.min(F.when(F.col("_upto") > low, F.col("_v"))).alias("low"),
