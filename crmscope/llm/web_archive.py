@@ -5,6 +5,7 @@ out, an oversized payload becomes one WARC segment per chunk (a response and its
 records). On the way in, Spark unpacks archives line by line; they are parsed as a stream that yields
 one row per chunk and carries the payload's digest and length along. So reading needs memory for some
 lines and chunks, not for a record or file. Writing holds one page at a time, as its table does.
+Archives of other tools are read as well, with one gzip member a record or one a file.
 
 Equal payloads are stored once. The record with the smallest page id holds the payload,
 the others are revisit records that refer to it.
@@ -26,7 +27,8 @@ HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEX_DIGITS, BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 ROW_TYPE = ("page_id string, url string, record_type string, refers_to string, chunk_no int, last boolean, "
-            "payload binary, payload_bytes long, payload_digest string")
+            "payload binary, payload_bytes long, payload_digest string, record_id string, refers_to_record string")
+PAYLOAD_RECORDS = ("response", "resource")
 
 
 def base32_sha1(text: Column) -> Column:
@@ -90,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         _field("WARC-Segment-Origin-ID", F.when(~first_chunk, own)),
         _field("WARC-Segment-Total-Length", F.when(split & (F.col("no") == F.col("n_chunks") - 1), F.col("bytes") + len(HTTP_HEAD))),
         _field("Page-ID", F.col("page_id")), _field("Refers-To-Page-ID", F.when(revisit, F.col("first_id"))),
-        _field("Payload-Length", F.col("bytes")), _field("Segments", F.col("n_chunks")),
+        _field("Payload-Length", F.col("bytes")),
         _field("Content-Type", F.when(first_chunk & ~revisit, F.lit("application/http; msgtype=response"))),
         _field("Content-Length", F.octet_length("block")), F.lit("\r\n"))
     # The writer's line separator is the pair of line breaks that ends every WARC record.
@@ -105,8 +107,11 @@ class _Lines:
         self.lines = (line.as_py() + b"\n" for batch in batches for line in batch.column(0))
         self.rest = b""
 
-    def readline(self) -> bytes:
+    def readline(self, most: int | None = None) -> bytes:
+        """The next line, or its first ``most`` bytes."""
         line, self.rest = self.rest or next(self.lines, b""), b""
+        if most is not None and len(line) > most:
+            line, self.rest = line[:most], line[most:]
         return line
 
     def read(self, size: int) -> bytes:
@@ -120,36 +125,54 @@ class _Lines:
         return b"".join(parts)
 
 
+def _fields(archive: _Lines) -> dict[str, str]:
+    """The named fields of a record's head by lower-case name; an indented line goes on with the field before."""
+    fields, name = {}, ""
+    while line := archive.readline().rstrip(b"\r\n"):
+        text = line.decode(errors="replace")
+        if text[0] in " \t" and name:
+            fields[name] += " " + text.strip()
+        else:
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
 def _chunks(archive: _Lines, payloads: bool) -> Iterator[tuple]:
     """One tuple per payload chunk of an archive, in the order of ``ROW_TYPE``."""
-    digest, size, chunk, page = hashlib.sha1(), 0, 0, {}
+    digest, size, chunk, page = hashlib.sha1(), 0, 0, None
     while line := archive.readline():
         if not line.startswith(b"WARC/"):
             continue
-        fields = {}
-        while (line := archive.readline().rstrip(b"\r\n")):
-            name, _, value = line.decode().partition(": ")
-            fields[name.lower()] = value
-        left, kind = int(fields["content-length"]), fields["warc-type"]
+        fields = _fields(archive)
+        left, kind = int(fields.get("content-length", 0)), fields.get("warc-type")
         if kind == "revisit":
+            length = fields.get("payload-length")
             yield (fields.get("page-id"), fields.get("warc-target-uri"), kind, fields.get("refers-to-page-id"), 0, True, None,
-                   int(fields["payload-length"]), fields["warc-payload-digest"].removeprefix("sha1:"))
-            continue
-        if kind == "response":
+                   int(length) if length else None, fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+                   fields.get("warc-record-id"), fields.get("warc-refers-to"))
+        if kind in PAYLOAD_RECORDS:
             digest, size, chunk, page = hashlib.sha1(), 0, 0, fields
-            while left and (line := archive.readline()):
-                left -= len(line)
-                if not line.strip():
-                    break
-        ends = int(fields.get("warc-segment-number", 1)) == int(fields["segments"])
+            if fields.get("content-type", "").lower().startswith("application/http"):
+                while left and (line := archive.readline(left)):
+                    left -= len(line)
+                    if not line.strip():
+                        break
+        elif kind != "continuation" or page is None or fields.get("warc-segment-origin-id") != page.get("warc-record-id"):
+            while left and (data := archive.read(min(left, READ_BYTES))):
+                left -= len(data)
+            continue
+        # A payload in several segments ends with the one that states the length of all.
+        ends = "warc-segment-number" not in fields or "warc-segment-total-length" in fields
         while True:
             data = archive.read(min(left, READ_BYTES))
-            left -= len(data)
+            left = left - len(data) if data else 0
             digest.update(data)
             size += len(data)
             last = ends and not left
-            yield (page.get("page-id"), page.get("warc-target-uri"), "response", None, chunk, last, data if payloads else None,
-                   size, base64.b32encode(digest.digest()).decode() if last else None)
+            yield (page.get("page-id"), page.get("warc-target-uri"), page["warc-type"], None, chunk, last, data if payloads else None,
+                   size, base64.b32encode(digest.digest()).decode() if last else None, page.get("warc-record-id"), None)
             chunk += 1
             if not left:
                 break
@@ -161,9 +184,15 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
     ``payload_bytes`` counts up to and with the chunk; the ``last`` chunk also has the ``payload_digest``
     of all bytes read. ``payloads=False`` leaves the bytes out after digesting them. A revisit is
     one chunk without bytes, with the length and digest of the payload it refers to.
+
+    Responses, resources and revisits of any WARC file are read, other records are passed over. Payloads stay
+    as they were sent, encodings included. ``record_id`` names the record and ``refers_to_record`` the one it
+    revisits; ``page_id``, ``refers_to`` and a revisit's length are null where the archive doesn't state them.
+    A payload whose last segments are missing, or not in the same file, has no ``last`` chunk.
     """
     names = [x.split()[0] for x in ROW_TYPE.split(", ")]
-    types = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.bool_(), pa.binary(), pa.int64(), pa.string()]
+    types = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.bool_(), pa.binary(), pa.int64(), pa.string(),
+             pa.string(), pa.string()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(rows):

@@ -1,6 +1,7 @@
 """Mixing, archives, main text, vectors, quality and language on made-up rows with odd cases."""
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -160,3 +161,30 @@ def test_hosts_of_addresses(spark):
     urls = {"https://www.A.example.de:80/x": "a.example.de", "//b.fr": "b.fr", "nothing": None, "": None}
     rows = spark.createDataFrame([(u,) for u in urls], "u string").select("u", url_host(F.col("u")).alias("h")).collect()
     assert {r.u: r.h for r in rows} == urls
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    """A made-up archive with one gzip member a record and only standard fields."""
+    def record(kind, number, body, *fields):
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{number}>", *fields, f"content-length:{len(body)}"]
+        return gzip.compress("\r\n".join(["WARC/1.0", *head, "", ""]).encode() + body + b"\r\n\r\n")
+
+    http, request = "Content-Type: application/http; msgtype=response", "Content-Type: application/http; msgtype=request"
+    ok, image = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n", bytes(range(256)) * 20
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([
+        record("warcinfo", 1, b"software: x\r\nWARC/1.0\r\n"), record("request", 2, b"GET / HTTP/1.1\r\n\r\n", request),
+        record("response", 3, ok + image, http, "WARC-Target-URI: http://a/", "WARC-Truncated: length\r\n  and more"),
+        record("metadata", 4, b"no line break"), record("response", 5, b"HTTP/1.1 204 None", http),
+        record("resource", 6, b"a\r\n\r\nb", "Content-Type: text/plain"), record("revisit", 7, ok, http, "WARC-Refers-To: <urn:uuid:3>"),
+        record("response", 8, ok + b"one ", http, "WARC-Segment-Number: 1"),
+        record("continuation", 9, b"two", "WARC-Segment-Number: 2", "WARC-Segment-Origin-ID: <urn:uuid:8>", "WARC-Segment-Total-Length: 36"),
+        record("continuation", 10, b"lost", "WARC-Segment-Number: 2", "WARC-Segment-Origin-ID: <urn:uuid:0>")]))
+    rows = web_archive.read_archives(spark, str(tmp_path)).orderBy("record_id", "chunk_no").collect()
+    payloads = {}
+    for r in rows:
+        payloads[int(r.record_id[10:-1])] = payloads.get(int(r.record_id[10:-1]), b"") + bytes(r.payload or b"")
+    assert payloads == {3: image, 5: b"", 6: b"a\r\n\r\nb", 7: b"", 8: b"one two"}
+    ends = {int(r.record_id[10:-1]): r for r in rows if r["last"]}
+    assert [ends[n].record_type for n in sorted(ends)] == ["response", "response", "resource", "revisit", "response"]
+    assert ends[3].payload_digest == base64.b32encode(hashlib.sha1(image).digest()).decode() and ends[3].url == "http://a/"
+    assert ends[7].refers_to_record == "<urn:uuid:3>" and ends[7].payload_bytes is None
