@@ -1,9 +1,10 @@
 """Exact nearest vectors by inner product, with vector-approximation files.
 
 Each vector is also kept as a row of small cells, one byte per component, a fraction of its
-size. A query first scans cells: they bound every score from both sides. Exact vectors are then
-read in the order of their best possible score, and only until no unread one can reach the
-``k`` best.
+size. A query first scans cells: they bound every score from both sides. A scan of some blocks
+gives each query a score that its ``k`` best must reach, and the scan of all blocks keeps only
+what can reach it. Exact vectors are then read in the order of their best possible score, and
+only until no unread one can reach the ``k`` best.
 
 Queries and vectors meet in blocks, as matrix products. Of equal vectors only the ``k + 1``
 smallest ids can ever be in a result, so large groups of copies cost no more than small ones.
@@ -11,6 +12,7 @@ smallest ids can ever be in a result, so large groups of copies cost no more tha
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,17 +59,21 @@ def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(size)], pa.int32()), pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())),
                      pa.array([part.column(1).to_pylist()], pa.list_(pa.int64())),
-                     pa.array([_matrix(part.column(2)).tobytes()], pa.binary())],
-                    ["size", "query_ids", "query_keys", "queries"])
+                     pa.array([_matrix(part.column(2)).tobytes()], pa.binary()),
+                     pa.array([part.column(3).to_pylist()], pa.list_(pa.float64()))],
+                    ["size", "query_ids", "query_keys", "queries", "least"])
 
 
 def _scan_cells(k: int):
-    """For each query the vectors of a block that may be among its ``k`` best, with both bounds."""
+    """For each query the vectors of a block that may be among its ``k`` best, with both bounds.
+
+    ``least`` is a score that the ``k`` best of a query are known to reach.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                size, ids, keys, cells, low, step, query_ids, query_keys, queries = (x[row] for x in batch.columns)
-                ids, keys, query_ids, query_keys = (x.values.to_numpy() for x in (ids, keys, query_ids, query_keys))
+                size, ids, keys, cells, low, step, query_ids, query_keys, queries, known = (x[row] for x in batch.columns)
+                ids, keys, query_ids, query_keys, known = (x.values.to_numpy() for x in (ids, keys, query_ids, query_keys, known))
                 read = lambda x, kind: np.frombuffer(x.as_buffer(), kind)
                 width = read(step, np.float64)
                 floor = read(low, np.float64) + read(cells, np.uint8).reshape(len(ids), -1) * width
@@ -79,6 +85,7 @@ def _scan_cells(k: int):
                 best[own] = worst[own] = -np.inf
                 n = min(k, len(ids))
                 least = np.partition(worst, len(ids) - n, axis=1)[:, len(ids) - n]
+                least = np.maximum(least, known)
                 i, j = np.nonzero((best >= least[:, None]) & ~own)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[i]), pa.array(query_keys[i]), pa.array(keys[j]), pa.array(best[i, j]), pa.array(worst[i, j])],
@@ -111,15 +118,24 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
 
     spread = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = kept.mapInArrow(_pack_cells, "size int, ids array<long>, keys array<long>, cells binary, low binary, step binary") \
-        .withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(spread)))
-    asked = queries.coalesce(1 + spread // 8).mapInArrow(
-        _pack_queries, "size int, query_ids array<long>, query_keys array<long>, queries binary") \
-        .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint"))))
-    bounds = cells.join(asked, ["size", "lane"]).select(
-        "size", "ids", "keys", "cells", "low", "step", "query_ids", "query_keys", "queries").mapInArrow(
-        _scan_cells(k), "query_id long, query_key long, key long, best double, worst double").checkpoint()
-
+        .withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(spread))).checkpoint()
+
+    def scan(blocks: DataFrame, asked: DataFrame) -> DataFrame:
+        packed = asked.coalesce(1 + spread // 8).mapInArrow(
+            _pack_queries, "size int, query_ids array<long>, query_keys array<long>, queries binary, least array<double>") \
+            .withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint"))))
+        return blocks.join(packed, ["size", "lane"]).select(
+            "size", "ids", "keys", "cells", "low", "step", "query_ids", "query_keys", "queries", "least").mapInArrow(
+            _scan_cells(k), "query_id long, query_key long, key long, best double, worst double")
+
+    # One block of each sqrt(blocks): the rows that both scans keep then grow least with the table.
+    every = math.isqrt(cells.count()) + 1
+    some = cells.where(F.pmod(F.xxhash64("ids", F.lit("first")), F.lit(every)) == 0)
     by_worst = Window.partitionBy("query_key").orderBy(F.desc("worst"))
+    least = scan(some, queries.withColumn("least", F.lit(float("-inf")))).withColumn("n", F.row_number().over(by_worst)) \
+        .where(F.col("n") == k).select(F.col("query_key").alias("key"), F.col("worst").alias("least"))
+    bounds = scan(cells, queries.join(least, "key", "left").select(
+        "id", "key", "x", F.coalesce("least", F.lit(float("-inf"))).alias("least"))).checkpoint()
     sure = bounds.withColumn("n", F.row_number().over(by_worst)).where(F.col("n") <= k) \
         .groupBy("query_key").agg(F.min("worst").alias("sure"), F.count("*").alias("n"))
     by_best = Window.partitionBy("query_key").orderBy(F.desc("best"), "key")

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from crmscope.llm import web_archive
@@ -128,13 +129,20 @@ def test_main_text_goes_on_after_open_and_self_closed_elements():
     assert {page: main_text(page) for page in pages} == pages
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [10, 10_000])
+def test_nearest_vectors_equal_brute_force(spark, block):
     r = np.random.RandomState(4)
     base = r.normal(size=(120, 6)).round(3)
     vectors = [(i, base[i % 90 if i % 3 else 0].tolist()) for i in range(120)]
     odd = [(200, None), (201, []), (202, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (203, [float("nan")] * 6), (None, base[1].tolist()), (210, [1.0, 2.0])]
     table = spark.createDataFrame(vectors + odd + vectors[:5], "vec_id long, embedding array<double>")
-    got = sorted(map(tuple, nearest_vectors(table, F.col("vec_id") % 10 == 0, k=4).collect()))
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, block)  # vectors of a batch make a block
+    try:
+        got = sorted(map(tuple, nearest_vectors(table, F.col("vec_id") % 10 == 0, k=4).collect()))
+    finally:
+        spark.conf.set(batch_rows, before)
     whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in vectors}
     want = [(q, n + 1, i, s) for q in whole if q % 10 == 0
             for n, (s, i) in enumerate((-s, i) for s, i in sorted((-int(whole[q] @ x), i) for i, x in whole.items() if i != q)[:4])]
