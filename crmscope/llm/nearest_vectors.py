@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from crmscope.session import ensure_checkpoint_dir
 
-LEVELS = 32
+LEVELS = 256
 BLOCK_ROWS = 4096
 
 
