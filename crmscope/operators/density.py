@@ -7,16 +7,16 @@ Cells have side ``eps / sqrt(d)``, so any two points of one cell are within ``ep
   cell over the (2r+1)^d cells in reach: a cell whose box lies wholly within ``eps`` of
   the point adds its count, a cell wholly beyond adds nothing, and only cells that
   straddle the radius are compared point by point;
-- clusters: core points of one cell are connected. Two cells are connected when some
-  core point has the other cell's box wholly within ``eps`` and that cell holds a core
-  point, or else when a pair of core points, each straddling the radius towards the
-  other's cell, is within ``eps``. A cluster is a
-  connected component of the cell graph, and its id is its smallest core id;
+- clusters: core points of one cell are connected. Two cells are connected when two of
+  their core points are within ``eps``, which a search by halves finds out: the tight boxes
+  around both cells' core points are split until their distances decide, and one link ends
+  the search of its two cells. A cluster is a connected component of the cell graph, and
+  its id is its smallest core id;
 - border points take the smallest cluster id among core points within ``eps``; the
   rest are noise (-1).
 
-Distance tests are formed only between a point and the points of a straddling
-neighbouring cell. A dense region costs one count per cell instead of all its pairs.
+Distance tests of points are formed only for points of sparse cells and between boxes of
+few points. A dense region costs one count per cell instead of all its pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +31,11 @@ from pyspark.sql import functions as F
 from crmscope.operators.components import connected_components
 from crmscope.session import ensure_checkpoint_dir
 
+# Two boxes with at most this many pairs of points are compared point by point.
+FEW_PAIRS = 1024
+# Boxes of this depth are compared point by point whatever they hold: their sides are near the precision of a double.
+DEEPEST = 40
+
 
 def _offsets(d: int, reach: int):
     return [o for o in itertools.product(range(-reach, reach + 1), repeat=d)]
@@ -51,6 +56,57 @@ def _dist(a_cols, b_cols):
     return F.sqrt(sum((a - b) * (a - b) for a, b in zip(a_cols, b_cols)))
 
 
+def _linked_cells(core: DataFrame, cells: DataFrame, d: int, eps: float) -> DataFrame:
+    """Keys ``a`` and ``b`` of each two cells that hold core points within ``eps`` of each other.
+
+    All open pairs of boxes are halved together, one level per pass. A pair of boxes is settled by the
+    distances of their corners, or linked by two sample points; boxes of few points are compared in full.
+    """
+    side = eps / math.sqrt(d)
+    axes = range(d)
+
+    def box(level):
+        return F.concat_ws(",", *[F.floor(F.col(f"_x{i}") / side * 2.0 ** level).cast("long") for i in axes])
+
+    ahead = [o for o in _offsets(d, math.ceil(math.sqrt(d))) if o > (0,) * d]
+    cell_key = F.concat_ws(",", *[F.col(f"_c{i}") for i in axes])
+    pairs = cells.select("*", F.explode(F.array(*[F.array(*map(F.lit, o)) for o in ahead])).alias("_o")).select(
+        cell_key.alias("a"), F.concat_ws(",", *[F.col(f"_c{i}") + F.col("_o")[i] for i in axes]).alias("b"))
+    pairs = pairs.join(cells.select(cell_key.alias("b")), "b")
+    open_ = pairs.select("a", "b", F.col("a").alias("a_box"), F.col("b").alias("b_box")).checkpoint(eager=True)
+    links = None
+    for level in range(DEEPEST + 1):
+        searched = open_.select(F.col("a_box").alias("parent")).union(open_.select("b_box")).distinct()
+        points = core.select(box(max(level - 1, 0)).alias("parent"), box(level).alias("box"), *[f"_x{i}" for i in axes]) \
+            .join(searched, "parent", "left_semi")
+        point = F.array(*[F.col(f"_x{i}") for i in axes])
+        boxes = points.groupBy("parent", "box").agg(
+            F.count(F.lit(1)).alias("n"), F.array(*[F.min(f"_x{i}") for i in axes]).alias("low"),
+            F.array(*[F.max(f"_x{i}") for i in axes]).alias("high"), F.min(point).alias("one"))
+
+        def side_of(name):
+            return boxes.select(F.col("parent").alias(f"{name}_box"), F.struct("box", "n", "low", "high", "one").alias(name + "_part"))
+
+        a, b = F.col("a_part"), F.col("b_part")
+        nearest = F.sqrt(sum(F.pow(F.greatest(a.low[i] - b.high[i], b.low[i] - a.high[i], F.lit(0.0)), F.lit(2)) for i in axes))
+        furthest = F.sqrt(sum(F.pow(F.greatest(a.high[i] - b.low[i], b.high[i] - a.low[i]), F.lit(2)) for i in axes))
+        met = open_.join(side_of("a"), "a_box").join(side_of("b"), "b_box").where(nearest <= eps).select(
+            "a", "b", a.box.alias("a_box"), b.box.alias("b_box"), (a.n * b.n).alias("pairs"),
+            ((furthest <= eps) | (_dist([a.one[i] for i in axes], [b.one[i] for i in axes]) <= eps)).alias("linked")).checkpoint(eager=True)
+        found = met.where("linked").select("a", "b").distinct()
+        rest = met.join(found, ["a", "b"], "left_anti")
+        few = F.lit(level == DEEPEST) | (F.col("pairs") <= FEW_PAIRS)
+        compared = rest.where(few).join(points.select(F.col("box").alias("a_box"), point.alias("p")), "a_box") \
+            .join(points.select(F.col("box").alias("b_box"), point.alias("q")), "b_box") \
+            .where(_dist([F.col("p")[i] for i in axes], [F.col("q")[i] for i in axes]) <= eps).select("a", "b").distinct()
+        found = found.union(compared).checkpoint(eager=True)
+        links = found if links is None else links.union(found)
+        open_ = rest.where(~few).join(found, ["a", "b"], "left_anti").select("a", "b", "a_box", "b_box").checkpoint(eager=True)
+        if open_.isEmpty():
+            break
+    return links
+
+
 def dbscan(points: DataFrame, key: str, coords: Sequence[str], eps: float = 0.5,
            min_points: int = 10) -> DataFrame:
     """``key``, ``is_core``, ``cluster_id`` for every point (null coordinates are not allowed)."""
@@ -95,26 +151,10 @@ def dbscan(points: DataFrame, key: str, coords: Sequence[str], eps: float = 0.5,
 
     # ---- cell graph of core points
     core = pts.where("_core")
-    cell_label = core.groupBy(*cells).agg(F.min(key).alias("_label"))
-    core_cells_t = cell_label.select(*[F.col(c).alias(t) for c, t in zip(cells, tcells)])
-    cand = around(core).join(core_cells_t, tcells).where(
-        F.greatest(*[F.abs(F.col(c) - F.col(t)) for c, t in zip(cells, tcells)]) > 0)
-    mn, mx = _box_dist(xs, tcols, side)
-    cand = cand.select("*", mn.alias("_min"), mx.alias("_max")).where(F.col("_min") <= eps)
-    full_edges = cand.where(F.col("_max") <= eps).select(*cells, *tcells)
-    # Pair tests only between core points that straddle the radius towards each other's
-    # cell: a core point with the other cell's box wholly within eps already gave an edge.
-    straddle = cand.where(F.col("_max") > eps)
-    near_a = straddle.select(*cells, *tcells, *xs)
-    near_b = straddle.select(*[F.col(c).alias(t) for c, t in zip(cells, tcells)],
-                             *[F.col(t).alias(c) for c, t in zip(cells, tcells)],
-                             *[F.col(f"_x{i}").alias(f"_y{i}") for i in range(d)])
-    pair_edges = near_a.join(near_b, [*cells, *tcells]).where(_dist(xs, ys) <= eps) \
-        .select(*cells, *tcells).distinct()
-    edges = full_edges.unionByName(pair_edges).distinct()
+    cell_label = core.groupBy(*cells).agg(F.min(key).alias("_label")).checkpoint(eager=True)
+    edges = _linked_cells(core, cell_label.select(*cells), d, eps)
     src = F.concat_ws(",", *[F.col(c) for c in cells])
-    dst = F.concat_ws(",", *[F.col(t) for t in tcells])
-    components = connected_components(edges.select(src.alias("a"), dst.alias("b")))
+    components = connected_components(edges)
     labels = cell_label.select(src.alias("cell"), "_label").join(components, F.col("cell") == F.col("node"), "left") \
         .withColumn("component", F.coalesce("component", "cell")).checkpoint(eager=True)
     lowest = labels.groupBy("component").agg(F.min("_label").alias("_label"))

@@ -2,6 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from crmscope.operators import density
 from crmscope.operators.density import dbscan
 from crmscope.plans import segmentation as sg
 
@@ -57,3 +58,20 @@ def test_matches_brute_force_on_customers(spark, sf01, tmp_path):
     want = brute_dbscan(pts.customer_id.to_numpy(), pts[sg.POINT_COORDS].to_numpy(), 0.5, 10)
     got = sorted(tuple(r) for r in sg.dbscan_segments(spark, sf01, out_dir=str(tmp_path)).collect())
     assert got == want
+
+
+def test_dense_cells_just_within_and_just_out_of_reach(spark, monkeypatch):
+    monkeypatch.setattr(density, "FEW_PAIRS", 16)
+    rng = np.random.default_rng(5)
+    # made-up slabs of points for the test: the second is 0.4999 from the first, the third 0.5001 from the second
+    slabs = [np.column_stack([x + side * rng.random(300) * 0.1, rng.random((300, 2)) * 0.2])
+             for x, side in ((0.0, -1), (0.4999, 1), (1.1, 1))]
+    for slab, x in zip(slabs, (0.0, 0.4999, 1.1)):
+        slab[:40] = (x, 0.1, 0.1)  # copies
+    slabs[1][40:] = slabs[1][:1] + np.abs(rng.normal(0, 0.03, (260, 3))) * (1, 0, 0)
+    slabs[2][:, 0] += slabs[1][:, 0].max() + 0.5001 - 1.1
+    x = np.vstack(slabs)
+    df = spark.createDataFrame(pd.DataFrame({"id": np.arange(len(x)), "a": x[:, 0], "b": x[:, 1], "c": x[:, 2]}))
+    got = sorted(tuple(r) for r in dbscan(df, "id", ["a", "b", "c"], 0.5, 10).collect())
+    assert got == brute_dbscan(np.arange(len(x)), x, 0.5, 10)
+    assert {r[2] for r in got} == {0, 600}
