@@ -13,6 +13,7 @@ import json
 import re
 from dataclasses import asdict, dataclass, field
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -213,6 +214,45 @@ def fit_levels(df: DataFrame, columns, max_levels: int = 1000) -> LevelIndex:
     return LevelIndex(levels)
 
 
+def level_table(df: DataFrame, columns) -> DataFrame:
+    """``column_name``, ``level`` and ``code`` (from 0, in code-point order) of every distinct non-null value.
+
+    The table stays distributed, so a column may have any number of levels.
+    """
+    from crmscope.operators.ordering import sequence_numbers
+    from crmscope.operators.profiling import to_long
+    long = to_long(df, columns, "string").where(F.col("value").isNotNull()).select("column_name", F.col("value").alias("level")).distinct()
+    placed = sequence_numbers(long, [F.col("column_name"), F.col("level")], name="place")
+    first = placed.groupBy("column_name").agg(F.min("place").alias("first"))  # a row per column
+    return placed.join(F.broadcast(first), "column_name").select("column_name", "level", (F.col("place") - F.col("first")).cast("int").alias("code"))
+
+
+def one_hot_vectors(df: DataFrame, levels: DataFrame, columns, name: str = "features") -> tuple[DataFrame, DataFrame]:
+    """``df`` with a sparse 0/1 vector of the ``columns``, and the vector position of each level of ``level_table``.
+
+    The first level of a column has no position; it, a null and a value without a level are all zeros. A column
+    with fewer than two levels takes no part. Codes come by joins, so neither a task nor a plan holds all levels.
+    """
+    sizes = {r.column_name: r.n for r in levels.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    used = [c for c in columns if sizes.get(c, 0) > 1]
+    out, at, starts = df, 0, {}
+    for i, c in enumerate(used):
+        table = levels.where(F.col("column_name") == c).select(F.col("level").alias(f"_level{i}"), F.col("code").alias(f"_code{i}"))
+        # The encoder leaves out the last category, which stands for the first level and for unknown values.
+        index = F.when(F.col(f"_code{i}") > 0, F.col(f"_code{i}") - 1).otherwise(sizes[c] - 1)
+        out = out.join(table, F.col(c).cast("string") == F.col(f"_level{i}"), "left") \
+            .withColumn(f"_code{i}", index.cast("double")).drop(f"_level{i}")
+        starts[c] = at
+        at += sizes[c] - 1
+    codes, hot = [f"_code{i}" for i in range(len(used))], [f"_hot{i}" for i in range(len(used))]
+    if used:
+        highest = df.sparkSession.createDataFrame([tuple(float(sizes[c] - 1) for c in used)], codes)
+        out = OneHotEncoder(inputCols=codes, outputCols=hot).fit(highest).transform(out)
+    out = VectorAssembler(inputCols=hot, outputCol=name).transform(out).drop(*codes, *hot)
+    start = F.coalesce(*[F.when(F.col("column_name") == c, n) for c, n in starts.items()], F.lit(None).cast("int"))
+    return out, levels.withColumn("position", F.when(F.col("code") > 0, start + F.col("code") - 1))
+
+
 @dataclass
 class Scaler:
     """(x - mean) / population sd per column; a constant column maps to 0."""
