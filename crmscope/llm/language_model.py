@@ -8,8 +8,8 @@ classes. With q(w) the base probability of a word and Q(c) the sum of its class,
 
 so the model is a proper distribution over words, and equals the base where states agree.
 
-Training is Baum-Welch: each pass, every partition counts expected transitions and emissions of
-its texts, and the sums give the next parameters. Word classes are hashes, so the parameters
+Training is Baum-Welch over whole texts: each pass, every partition counts expected transitions and
+emissions of its texts, and the sums give the next parameters. Word classes are hashes, so the parameters
 have a fixed size; the counts of single words are a table that grows with the corpus and reach
 the texts through ``blocks``. Scoring runs the scaled forward recursion over each whole text.
 """
@@ -120,28 +120,63 @@ def _first_guess(classes: np.ndarray, bounds: np.ndarray, shares: np.ndarray) ->
     return lean @ (1 << np.arange(STATE_BITS))
 
 
+def _carry(model: Model, through: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State probabilities with which each window of a text begins, and the likelihood of what follows it by state.
+
+    ``through`` holds each window's likelihood from every state at its first token to every state at its last.
+    """
+    enter, leave = np.tile(model.start, (len(through), 1)), np.ones((len(through), STATES))
+    order = np.argsort(-pieces, kind="stable")
+    first, pieces = (np.cumsum(pieces) - pieces)[order], pieces[order]
+    later = [first[:np.searchsorted(-pieces, -k, "left")] + k for k in range(1, int(pieces[0]))]
+    for w in later:
+        x = np.einsum("wi,wij->wj", enter[w - 1], through[w - 1]) @ model.moves
+        enter[w] = x / x.sum(axis=1, keepdims=True)
+    for w in reversed(later):
+        x = np.einsum("wij,wj->wi", through[w], leave[w]) @ model.moves.T
+        leave[w - 1] = x / x.max(axis=1, keepdims=True)
+    return enter, leave
+
+
 def _expected(model: Model, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected state starts, moves and emissions of windows of the texts, by forward and backward passes."""
-    sizes = np.diff(bounds)
-    pieces = -(-sizes // WINDOW)
-    begin = np.repeat(bounds[:-1], pieces) + (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * WINDOW
+    """Expected state starts, moves and emissions of whole texts, by forward and backward passes.
+
+    All windows of the texts advance side by side, from and to the states that ``_carry`` brings over from
+    their neighbours, so the counts are those of one pass over each text from end to end.
+    """
+    pieces = -(-np.diff(bounds) // WINDOW)
+    first = np.zeros(pieces.sum(), bool)
+    first[np.cumsum(pieces) - pieces] = True
+    begin = np.repeat(bounds[:-1], pieces) + (np.arange(len(first)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * WINDOW
     length = np.minimum(WINDOW, np.repeat(bounds[1:], pieces) - begin)
-    first = np.isin(begin, bounds[:-1])
     order = np.argsort(-length, kind="stable")
-    begin, length, first = begin[order], length[order], first[order]
+    begin, length = begin[order], length[order]
     steps = int(length[0])
     active = [int(np.searchsorted(-length, -t, "left")) for t in range(steps)]
     lift, moves = model.lift.astype(np.float32), model.moves.astype(np.float32)
-    # Windows within a text start from the states that the model moves towards in the long run.
-    rest = np.linalg.matrix_power(model.moves, 64).mean(axis=0)
-    forward = [np.where(first[:, None], model.start, rest).astype(np.float32) * lift[classes[begin]]]
+    through = np.empty((len(begin), STATES, STATES), np.float32)
+    part = np.eye(STATES, dtype=np.float32) * lift[classes[begin]][:, None, :]
+    for t in range(1, steps):
+        n = active[t]
+        x = (part[:n].reshape(-1, STATES) @ moves).reshape(n, STATES, STATES) * lift[classes[begin[:n] + t]][:, None, :]
+        part[:n] = x / x.sum(axis=(1, 2), keepdims=True)
+    through[order] = part
+    enter, leave = _carry(model, through, pieces)
+
+    forward = [enter[order].astype(np.float32) * lift[classes[begin]]]
     forward[0] /= forward[0].sum(axis=1, keepdims=True)
+    last = forward[0].copy()
     for t in range(1, steps):
         n = active[t]
         x = (forward[-1][:n] @ moves) * lift[classes[begin[:n] + t]]
         forward.append(x / x.sum(axis=1, keepdims=True))
+        last[:n] = forward[-1]
     emissions, pairs = np.zeros((CLASSES, STATES)), np.zeros((STATES, STATES))
-    back = np.ones((len(begin), STATES), np.float32)
+
+    def count_moves(reach, ahead):
+        return moves * (reach.T @ (ahead / ((reach @ moves) * ahead).sum(axis=1, keepdims=True)))
+
+    back = leave[order].astype(np.float32)
     posterior, place = [], []
     for t in range(steps - 1, -1, -1):
         n = active[t]
@@ -149,17 +184,18 @@ def _expected(model: Model, classes: np.ndarray, bounds: np.ndarray) -> tuple[np
         x /= x.sum(axis=1, keepdims=True)
         posterior.append(x)
         place.append(classes[begin[:n] + t])
+        ahead = lift[place[-1]] * back[:n]
         if t:
-            ahead = lift[place[-1]] * back[:n]
-            reach = forward[t - 1][:n]
-            scale = ((reach @ moves) * ahead).sum(axis=1, keepdims=True)
-            pairs += moves * (reach.T @ (ahead / scale))
+            pairs += count_moves(forward[t - 1][:n], ahead)
             ahead = ahead @ moves.T
             back[:n] = ahead / ahead.max(axis=1, keepdims=True)
+    # Moves from the last token of a window to the first of the text's next one.
+    at = np.argsort(order)
+    pairs += count_moves(last[at[np.flatnonzero(~first) - 1]], ahead[at[~first]])
     posterior_, place_ = np.concatenate(posterior), np.concatenate(place)
     for s in range(STATES):
         emissions[:, s] = np.bincount(place_, posterior_[:, s], CLASSES)
-    return posterior[-1][first].sum(axis=0), pairs, emissions
+    return posterior[-1][at[first]].sum(axis=0), pairs, emissions
 
 
 def _training_pass(model, shares):

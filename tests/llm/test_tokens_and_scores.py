@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from crmscope.llm import language_model
 from crmscope.llm.byte_bpe import SPLIT_PATTERN, decode_tokens, encode_texts, load_ranks
 from crmscope.llm.jobs import rank_file
 from crmscope.llm.language_model import CLASSES, STATES, Model, forward_scores, score_texts
@@ -77,3 +78,30 @@ def test_hidden_states_beat_the_base_on_held_out_texts(documents):
     rows = [(i, " ".join(random.Random(i).choices(kinds[i % 3], k=40))) for i in range(210)]
     held = score_texts(documents(rows), F.col("doc_id") % 7 == 2).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1] + 100
+
+
+def test_expected_counts_are_those_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(language_model, "WINDOW", 4)
+    rng = np.random.default_rng(7)
+    states = language_model.STATES
+    model = language_model.Model(rng.dirichlet(np.ones(states)), rng.dirichlet(np.full(states, 0.3), states),
+                                 rng.gamma(0.5, size=(language_model.CLASSES, states)) + 1e-3)
+    sizes = [1, 13, 4, 5, 30, 8, 1]
+    bounds = np.concatenate(([0], np.cumsum(sizes)))
+    classes = rng.integers(0, 50, bounds[-1])
+    start, pairs, emissions = np.zeros(states), np.zeros((states, states)), np.zeros((language_model.CLASSES, states))
+    for low, high in zip(bounds, bounds[1:]):
+        seen = model.lift[classes[low:high]]
+        forward, back = [model.start * seen[0]], [np.ones(states)]
+        for x in seen[1:]:
+            forward.append(forward[-1] @ model.moves * x)
+        for x in seen[:0:-1]:
+            back.insert(0, model.moves @ (x * back[0]))
+        total = forward[-1].sum()
+        start += forward[0] * back[0] / total
+        for t, c in enumerate(classes[low:high]):
+            emissions[c] += forward[t] * back[t] / total
+            if t:
+                pairs += forward[t - 1][:, None] * model.moves * seen[t] * back[t] / total
+    for got, want in zip(language_model._expected(model, classes, bounds), (start, pairs, emissions)):
+        np.testing.assert_allclose(got, want, rtol=1e-3, atol=1e-4)
