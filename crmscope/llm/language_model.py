@@ -120,20 +120,50 @@ def _first_guess(classes: np.ndarray, bounds: np.ndarray, shares: np.ndarray) ->
     return lean @ (1 << np.arange(STATE_BITS))
 
 
-def _carry(model: Model, through: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """State probabilities with which each window of a text begins, and the likelihood of what follows it by state.
+def _across(lift: np.ndarray, moves: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Likelihood of each whole window (rows of ``classes``) from any state at its first token to any at its last.
 
-    ``through`` holds each window's likelihood from every state at its first token to every state at its last.
+    Windows come last in memory, so that each step is one long product. Returns (window, from, to).
     """
-    enter, leave = np.tile(model.start, (len(through), 1)), np.ones((len(through), STATES))
+    windows = len(classes)
+    part = np.ascontiguousarray(np.eye(STATES, dtype=np.float32)[:, :, None] * lift[:, classes[:, 0]][:, None, :])
+    for t in range(1, classes.shape[1]):
+        part = (moves.T @ part.reshape(STATES, -1)).reshape(STATES, STATES, windows)
+        part *= lift[:, classes[:, t]][:, None, :]
+        if t % 4 == 0:
+            part /= part.sum(axis=(0, 1))
+    return (part / part.sum(axis=(0, 1))).transpose(2, 1, 0)
+
+
+def _carry(model: Model, classes: np.ndarray, begin: np.ndarray, pieces: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State probabilities with which each window of a text begins, and the likelihood of what follows it by state."""
+    lift, moves = np.ascontiguousarray(model.lift.T, np.float32), model.moves.astype(np.float32)
+    enter, leave = np.tile(model.start, (len(begin), 1)), np.ones((len(begin), STATES))
+    final = np.cumsum(pieces) - 1
+    whole = np.ones(len(begin), bool)
+    whole[final] = False
+    place = np.cumsum(whole) - 1
+    across = _across(lift, moves, classes[begin[whole][:, None] + np.arange(WINDOW)])
+
     order = np.argsort(-pieces, kind="stable")
-    first, pieces = (np.cumsum(pieces) - pieces)[order], pieces[order]
-    later = [first[:np.searchsorted(-pieces, -k, "left")] + k for k in range(1, int(pieces[0]))]
-    for w in later:
-        x = np.einsum("wi,wij->wj", enter[w - 1], through[w - 1]) @ model.moves
+    first, final, pieces, ends = final[order] - pieces[order] + 1, final[order], pieces[order], ends[order]
+    texts = [int(np.searchsorted(-pieces, -k, "left")) for k in range(1, int(pieces[0]))]
+    for k, n in enumerate(texts, 1):
+        w = first[:n] + k
+        x = np.einsum("wi,wij->wj", enter[w - 1], across[place[w - 1]]) @ model.moves
         enter[w] = x / x.sum(axis=1, keepdims=True)
-    for w in reversed(later):
-        x = np.einsum("wij,wj->wi", through[w], leave[w]) @ model.moves.T
+    # The last windows differ in length: only their likelihood by state is needed, which runs back from the text's end.
+    if texts:
+        n = texts[0]
+        size, tail = ends[:n] - begin[final[:n]], np.ones((n, STATES))
+        for t in range(int(size.max()) - 1, -1, -1):
+            on = np.flatnonzero(size > t)
+            x = (model.lift[classes[begin[final[on]] + t]] * tail[on]) @ model.moves.T
+            tail[on] = x / x.max(axis=1, keepdims=True)
+        leave[final[:n] - 1] = tail
+    for k, n in enumerate(texts[1:], 1):
+        w = final[:n] - k
+        x = np.einsum("wij,wj->wi", across[place[w]], leave[w]) @ model.moves.T
         leave[w - 1] = x / x.max(axis=1, keepdims=True)
     return enter, leave
 
@@ -149,20 +179,12 @@ def _expected(model: Model, classes: np.ndarray, bounds: np.ndarray) -> tuple[np
     first[np.cumsum(pieces) - pieces] = True
     begin = np.repeat(bounds[:-1], pieces) + (np.arange(len(first)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * WINDOW
     length = np.minimum(WINDOW, np.repeat(bounds[1:], pieces) - begin)
+    enter, leave = _carry(model, classes, begin, pieces, bounds[1:])
     order = np.argsort(-length, kind="stable")
     begin, length = begin[order], length[order]
     steps = int(length[0])
     active = [int(np.searchsorted(-length, -t, "left")) for t in range(steps)]
     lift, moves = model.lift.astype(np.float32), model.moves.astype(np.float32)
-    through = np.empty((len(begin), STATES, STATES), np.float32)
-    part = np.eye(STATES, dtype=np.float32) * lift[classes[begin]][:, None, :]
-    for t in range(1, steps):
-        n = active[t]
-        x = (part[:n].reshape(-1, STATES) @ moves).reshape(n, STATES, STATES) * lift[classes[begin[:n] + t]][:, None, :]
-        part[:n] = x / x.sum(axis=(1, 2), keepdims=True)
-    through[order] = part
-    enter, leave = _carry(model, through, pieces)
-
     forward = [enter[order].astype(np.float32) * lift[classes[begin]]]
     forward[0] /= forward[0].sum(axis=1, keepdims=True)
     last = forward[0].copy()
