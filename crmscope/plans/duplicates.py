@@ -23,6 +23,7 @@ def one_edit_links(names: DataFrame, key: str, name: str) -> DataFrame:
     Two names differ in one replaced character if they leave the same rest without the character at the
     same place, and in one inserted character if one of them is the other's rest. So both kinds are equality
     joins that meet linked names only. The joins carry hashes; the names themselves settle each link.
+    All tables grow with the names, so they are merged: a broadcast would hold every name on the driver.
     """
     names = names.where(F.length(name) > 0)
     places = F.sequence(F.lit(1), F.length(name))
@@ -30,12 +31,12 @@ def one_edit_links(names: DataFrame, key: str, name: str) -> DataFrame:
                                                              F.substring(F.col(name), i + 1, F.length(name)))))
     rests = names.select(F.col(key).alias("a"), F.posexplode(rest).alias("place", "rest"))
     others = rests.withColumnRenamed("a", "b")
-    replaced = rests.join(others, ["place", "rest"]).where("a < b").select("a", "b")
+    replaced = rests.join(others.hint("merge"), ["place", "rest"]).where("a < b").select("a", "b")
     whole = names.select(F.col(key).alias("b"), F.xxhash64(name).alias("rest"))
-    inserted = rests.join(whole, "rest").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    inserted = rests.join(whole.hint("merge"), "rest").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     found = replaced.union(inserted).distinct()
     spelled = names.select(F.col(key).alias("k"), F.col(name).alias("n"))
-    return found.join(spelled.toDF("a", "name_a"), "a").join(spelled.toDF("b", "name_b"), "b") \
+    return found.join(spelled.toDF("a", "name_a").hint("merge"), "a").join(spelled.toDF("b", "name_b").hint("merge"), "b") \
         .where(F.levenshtein("name_a", "name_b") == 1).select("a", "b")
 
 
@@ -53,13 +54,14 @@ def duplicate_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     names = records.groupBy("name").agg(F.min("customer_id").alias("first_id"), F.count(F.lit(1)).alias("customers")).checkpoint()
     links = one_edit_links(names, "first_id", "name").checkpoint()
 
-    same = records.join(names, "name").where("customer_id <> first_id").select(F.col("first_id").alias("a"), F.col("customer_id").alias("b"))
+    same = records.join(names.hint("merge"), "name").where("customer_id <> first_id").select(F.col("first_id").alias("a"), F.col("customer_id").alias("b"))
     stored = records.select("customer_id", "account_name")
-    review = same.union(links).join(stored.toDF("a", "account_name"), "a").join(stored.toDF("b", "other_account_name"), "b")
+    review = same.union(links).join(stored.toDF("a", "account_name").hint("merge"), "a") \
+        .join(stored.toDF("b", "other_account_name").hint("merge"), "b")
     sinks.write_table(review.select(F.col("a").alias("customer_id"), F.col("b").alias("other_customer_id"),
                                     "account_name", "other_account_name"), f"{root}/linked_pairs")
 
-    groups = names.join(connected_components(links), F.col("first_id") == F.col("node"), "left") \
+    groups = names.join(connected_components(links).hint("merge"), F.col("first_id") == F.col("node"), "left") \
         .select("name", "customers", F.coalesce("component", "first_id").alias("group_id"))
     sizes = groups.groupBy("group_id").agg(F.sum("customers").alias("group_size")).where("group_size > 1")
-    return records.join(groups.join(sizes, "group_id"), "name").select("customer_id", "group_id", "group_size", "account_name")
+    return records.join(groups.join(sizes.hint("merge"), "group_id").hint("merge"), "name").select("customer_id", "group_id", "group_size", "account_name")

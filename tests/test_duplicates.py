@@ -1,5 +1,6 @@
 import itertools
 
+from crmscope.operators.components import connected_components
 from crmscope.plans.duplicates import duplicate_accounts, name_key, one_edit_links
 from tests.oracle import run_sql
 
@@ -50,3 +51,17 @@ def test_groups_match_comparing_all_pairs(spark, sf01, odd, tmp_path):
         assert got == expected_groups(names)
         pairs = spark.read.parquet(f"{out}/duplicate_accounts/linked_pairs").collect()
         assert {c for p in pairs for c in (p.customer_id, p.other_customer_id)} == set(got)
+
+
+def test_no_name_table_is_broadcast(spark):
+    table = spark.createDataFrame([(1, "abc"), (2, "abd"), (3, "xyz")], "id bigint, name string")
+    links = one_edit_links(table, "id", "name")
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_estimated_size_does_not_grow_with_the_passes(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(100)], "a bigint, b bigint")
+    labels = connected_components(chain)
+    assert {tuple(r) for r in labels.collect()} == {(i, 0) for i in range(101)}
+    assert int(labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < 1_000_000
