@@ -18,19 +18,24 @@ def cross_sell_recommendations(spark: SparkSession, data_dir: str, offers: int =
     """
     lines = latest_per_key(transactions(spark, data_dir, ["transaction_id", "customer_id", "product_id", "transaction_amount_local", "ingested_at"]),
                            "transaction_id", "ingested_at")
+    # Dealt by customer once; all that follows per customer stays where it is, as the confidences of product pairs are broadcast.
     owned = lines.where("customer_id IS NOT NULL AND product_id IS NOT NULL AND transaction_amount_local > 0") \
-        .select("customer_id", "product_id").distinct()
+        .select("customer_id", "product_id").distinct().repartition("customer_id")
     other = owned.select("customer_id", F.col("product_id").alias("also"))
-    both = owned.join(other, "customer_id").where("product_id <> also").groupBy("product_id", "also").agg(F.count(F.lit(1)).alias("both"))
-    buyers = owned.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    both = owned.join(other, "customer_id").groupBy("product_id", "also").agg(F.count(F.lit(1)).alias("both"))
+    buyers = both.where("product_id = also").select("product_id", F.col("both").alias("buyers"))
     confidence = both.join(buyers, "product_id").select("product_id", "also", (F.col("both") / F.col("buyers")).alias("score"))
-    best = F.max(F.struct("score", (-F.col("product_id")).alias("because")))
-    found = owned.join(confidence, "product_id").groupBy("customer_id", "also").agg(best.alias("best")) \
-        .join(other, ["customer_id", "also"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("best.score"), "also"))
+    # Pairs take places by score, the smaller product last on a tie, so that the best of a customer's pairs is a plain maximum.
+    place = F.row_number().over(Window.partitionBy("also").orderBy("score", F.desc("product_id")))
+    placed = confidence.withColumn("place", place)
+    # A product that the customer has is among its own pairs.
+    found = owned.join(F.broadcast(placed.drop("score")), "product_id").groupBy("customer_id", "also") \
+        .agg(F.max("place").alias("place"), F.bool_or(F.col("product_id") == F.col("also")).alias("bought")).where("NOT bought") \
+        .join(F.broadcast(placed.withColumnRenamed("product_id", "because_product_id")), ["also", "place"])
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "also"))
     names = dimension(spark, data_dir, "dim_product", ["product_id", "product_name"])
     return found.withColumn("rank", rank).where(F.col("rank") <= offers).withColumnRenamed("also", "product_id").join(names, "product_id", "left").select(
-        "customer_id", "rank", "product_id", "product_name", (-F.col("best.because")).alias("because_product_id"), F.col("best.score").alias("score"))
+        "customer_id", "rank", "product_id", "product_name", "because_product_id", "score")
 
 
 def customer_billing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
