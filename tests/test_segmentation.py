@@ -181,3 +181,26 @@ def test_segment_report(spark, sf01, tmp_path):
 SEGMENT_TOTALS_SQL = "WITH totals AS (" + CUSTOMER_TOTAL_REVENUE_SQL + """),
 members AS (SELECT DISTINCT customer_id FROM fact_customers WHERE customer_id IN (SELECT customer_id FROM fact_transactions))
 SELECT count(*) AS customers, sum(revenue_usd) AS revenue_usd FROM members LEFT JOIN totals USING (customer_id)"""
+
+
+def test_silhouettes_of_several_clusterings_from_shared_distances(spark):
+    rng = np.random.default_rng(5)
+    xy = np.concatenate([rng.normal(0, 1, (700, 2)), rng.normal(6, 1, (500, 2))])
+    halves, thirds = (np.arange(1200) >= 700).astype(int), np.arange(1200) % 3
+    thirds[0] = 7  # alone in its cluster
+    points = spark.createDataFrame([(i, float(x), float(y), int(h), int(t), 0) for i, ((x, y), h, t) in enumerate(zip(xy, halves, thirds))],
+                                   "id long, x double, y double, halves int, thirds int, one int")
+    far = np.sqrt(np.square(xy[:, None] - xy).sum(axis=2))
+
+    def expected(own):
+        scores = []
+        for i, c in enumerate(own):
+            mean = {k: far[i, own == k].sum() / max((own == k).sum() - (k == c), 1) for k in set(own)}
+            a, b = mean[c], min(v for k, v in mean.items() if k != c)
+            scores.append((b - a) / max(a, b) if (own == c).sum() > 1 else 0.0)
+        return np.mean(scores)
+    found = cl.silhouettes(points, ["x", "y"], ["halves", "thirds", "one"], "id")
+    assert [f[:2] for f in found] == [(1200, 2), (1200, 4), (1200, 1)]
+    assert abs(found[0][2] - expected(halves)) < 1e-9 and abs(found[1][2] - expected(thirds)) < 1e-9 and found[2][2] is None
+    sampled = cl.silhouettes(points, ["x", "y"], ["halves", "thirds"], "id", reference_size=300)
+    assert abs(sampled[0][2] - expected(halves)) < 0.02 and abs(sampled[1][2] - expected(thirds)) < 0.02
