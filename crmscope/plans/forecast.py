@@ -19,7 +19,7 @@ from crmscope.functions.columns import label_well_formed
 from crmscope.operators.metrics import regression_metrics
 from crmscope.plans import revenue as rv
 from crmscope.plans.transactions import customer_quarter_lag_frame
-from crmscope.session import dataset_tag, output_path
+from crmscope.session import dataset_tag, ensure_checkpoint_dir, output_path
 from crmscope.sources import sinks
 
 # Model presets: name -> (trees, depth, learning rate).
@@ -111,9 +111,27 @@ def revenue_forecast_random_forest(spark: SparkSession, data_dir: str, train_yea
         .orderBy("year", "quarter")
 
 
+# A forest keeps, with every row, how often each of its trees draws it: about half a kilobyte for 100 trees.
+ROWS_PER_TASK = 100_000
 LAG_FEATURES = ["lag1_usd", "lag2_usd", "prev4_mean_usd", "revenue_usd", "quarter"]
 
 
+def labelled_quarters(lag: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The lag features of each quarter that has a next one in its series, with that one's revenue as ``label``.
+
+    The rows are stored, in parts of about ``rows_per_task``.
+    """
+    nxt = lag.select("customer_id", (F.col("qi") - 1).alias("qi"), F.col("revenue_usd").alias("label"))
+    rows = lag.join(nxt, ["customer_id", "qi"]).select(
+        "customer_id", "qi", "label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in LAG_FEATURES])
+    parts = -(-lag.count() // rows_per_task)
+    if parts > 1:
+        # The forest draws its rows by their place, so a fixed order makes a rerun grow the same trees.
+        rows = rows.repartition(parts, "customer_id", "qi").sortWithinPartitions("customer_id", "qi")
+    ensure_checkpoint_dir(lag.sparkSession)
+    return rows.checkpoint()
+
+
 def next_quarter_forecast(spark: SparkSession, data_dir: str, holdout_quarters: int = 4, seed: int = 42,
                           out_dir: str | None = None) -> DataFrame:
     """Random forest on lag features: rows whose next quarter falls in the last
@@ -126,12 +144,8 @@ def next_quarter_forecast(spark: SparkSession, data_dir: str, holdout_quarters:
     sinks.write_table(lag, lag_path)
     lag = spark.read.parquet(lag_path)
     last_qi = lag.agg(F.max("qi")).first()[0]
-    nxt = lag.select("customer_id", (F.col("qi") - 1).alias("qi"), F.col("revenue_usd").alias("label"))
-    rows = lag.join(nxt, ["customer_id", "qi"])
-    filled = rows.select("customer_id", "qi", "label", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
-                                                         for c in LAG_FEATURES])
     vec = VectorAssembler(inputCols=LAG_FEATURES, outputCol="features")
-    data = vec.transform(filled)
+    data = vec.transform(labelled_quarters(lag))
     cut = last_qi - holdout_quarters   # label quarter = qi + 1 > cut  -> held out
     train = data.where(F.col("qi") + 1 <= cut)
     test = data.where(F.col("qi") + 1 > cut)

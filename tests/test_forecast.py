@@ -77,3 +77,13 @@ def test_quarter_history_keeps_gaps(spark):
              fc.quarter_history(spark.createDataFrame(rows, "year int, quarter int, revenue_usd double")).collect()}
     assert found == {1: (None, None, None), 2: (1.0, None, None), 3: (2.0, None, None), 4: (3.0, None, None),
                      5: (4.0, 1.0, 2.5), 7: (None, 3.0, None)}
+
+
+def test_forest_rows_are_stored_in_small_parts(spark):
+    lag = spark.range(600).selectExpr("id DIV 6 AS customer_id", "id % 6 AS qi", "CAST(id AS double) AS revenue_usd", "CAST(NULL AS double) AS lag1_usd",
+                                      "1.0D AS lag2_usd", "2.0D AS prev4_mean_usd", "1 AS quarter")
+    rows = fc.labelled_quarters(lag, rows_per_task=50)
+    assert rows.count() == 500 and rows.where("label <> revenue_usd + 1 OR lag1_usd <> 0").isEmpty()
+    per_part = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_part) < 100
+    assert sorted(map(tuple, fc.labelled_quarters(lag).collect())) == sorted(map(tuple, rows.collect()))
