@@ -69,3 +69,14 @@ def test_calendar_fields_are_utc_in_any_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert other == utc
+
+
+def test_quantiles_of_columns_are_exact_where_the_sample_misleads(spark, monkeypatch):
+    from crmscope.operators import ordering
+    n = F.col("id")
+    rows = spark.range(20_000).select((n * n % 7919).cast("double").alias("a"), F.when(n % 3 == 0, n % 2).alias("b"), F.lit(None).alias("c"))
+    probs, p = (0.0, 0.25, 0.5, 1.0), rows.toPandas()
+    for sampled in (100_000, 5_000, 1):
+        monkeypatch.setattr(ordering, "ROWS_FOR_BRACKETS", sampled)
+        got = ordering.column_quantiles(rows, {c: F.col(c) for c in "abc"}, probs)
+        assert got == {c: p[c].dropna().quantile(list(probs)).tolist() for c in "ab"}
